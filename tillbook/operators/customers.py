@@ -157,25 +157,30 @@ def repeat_purchase_rate_by_segment(t: Tables) -> DataFrame:
     )
 
 
-def normal_text(value: str | None) -> str | None:
-    """Compatibility decomposition, combining marks removed, lower case, blanks trimmed and collapsed."""
-    if value is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", value)
-    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return " ".join(bare.lower().split())
+def normal_text_udf():
+    """Vectorised text normal form: compatibility decomposition, combining marks removed,
+    lower case, white space trimmed and inner runs made one blank.
 
+    The work is self-contained so the function ships to Python workers by value.
+    """
 
-@pandas_udf("string")
-def _normal_text(values: pd.Series) -> pd.Series:
-    return values.map(normal_text, na_action="ignore")
+    def normalise(values: pd.Series) -> pd.Series:
+        def one(value: str) -> str:
+            decomposed = unicodedata.normalize("NFKD", value)
+            bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+            return " ".join(bare.lower().split())
+
+        return values.map(one, na_action="ignore")
+
+    return pandas_udf(normalise, "string")
 
 
 def customer_name_duplicates(t: Tables) -> DataFrame:
     """Customers registered more than once under different ids, matched on normalised name and city."""
+    normal = normal_text_udf()
     keyed = distinct_rows(t["customers"]).select(
         "customer_id",
-        F.concat_ws("|", _normal_text("name"), _normal_text("city")).alias("match_key"),
+        F.concat_ws("|", normal("name"), normal("city")).alias("match_key"),
     ).filter(F.col("customer_id").isNotNull())
     groups = (
         keyed.groupBy("match_key")
