@@ -22,18 +22,18 @@ def write_clustered(
     month_col: str = "order_date",
     sort_by: Sequence[str] = ("store_id", "customer_id"),
     partition_col: str = "order_month",
-    files_per_month: int | None = None,
 ) -> T.StructType:
     """Write ``df`` with one folder per month of ``month_col`` and rows sorted by ``sort_by`` within it.
 
-    Rows are range partitioned on (month, *sort_by), so a month is split over several
-    files with disjoint, sorted key ranges whose statistics let readers skip files; a
-    store holding a large share of the orders is split by customer. Null months land in
-    their own folder. Returns the written schema, partition column included.
+    Rows are range partitioned on (month, *sort_by) and sorted, so each file holds a
+    disjoint, sorted key range whose statistics let readers skip files; a store holding
+    a large share of the orders is split by customer. No partition count is fixed:
+    adaptive execution merges neighbouring ranges up to its advisory size, so a small
+    month is one sorted file and a large one several. Null months land in their own
+    folder. Returns the written schema, partition column included.
     """
-    n = files_per_month or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = df.withColumn(partition_col, month_start(month_col))
-    laid = out.repartitionByRange(n, partition_col, *sort_by).sortWithinPartitions(partition_col, *sort_by)
+    laid = out.repartitionByRange(partition_col, *sort_by).sortWithinPartitions(partition_col, *sort_by)
     laid.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
     return out.schema
 
