@@ -9,14 +9,15 @@ back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.operators import campaigns, customers, margin, payments, quality, refunds, sales, stock
+from tillbook.model import SPECS
+from tillbook.operators import approx, campaigns, customers, learning, margin, payments, quality, refunds, sales, stock
 from tillbook.plans import load, publish
 from tillbook.session import run_folder
 from tillbook.sources import writers
 from tillbook.sources.raw import load_table as scan_table
 from tillbook.sources.raw import read_model, table_path
+from tillbook.streaming import feeds
 
 
 def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -344,3 +345,76 @@ GROUP BY year(o.order_date), o.channel
 
 def run_sql(spark: SparkSession, root: str) -> DataFrame:
     return publish.run_sql(spark, _tables(spark, root), ANALYST_SQL)
+
+
+# Streaming: each job streams the stored table file as it lands in the folder and
+# returns the sink's content once the stream has caught up.
+
+
+def stream_dedupe_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    work = run_folder(spark, "stream-lines")
+    lines = feeds.table_stream(spark, root, "order_lines", "order_lines.parquet")
+    feeds.wait_for([feeds.deliver_lines_once(lines, f"{work}/sink", f"{work}/checkpoint")])
+    return spark.read.schema(SPECS["order_lines"].schema).parquet(f"{work}/sink")
+
+
+def stream_low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    work = run_folder(spark, "stream-stock")
+    stock_rows = feeds.table_stream(spark, root, "inventory", "inventory.parquet")
+    feeds.wait_for([feeds.low_stock_alerts(stock_rows, f"{work}/alerts", f"{work}/checkpoint")])
+    return spark.read.parquet(f"{work}/alerts").select("product_id", "store_id", "on_hand", "min_stock")
+
+
+def stream_net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    work = run_folder(spark, "stream-revenue")
+    orders = feeds.table_stream(spark, root, "sales_orders", "sales_orders.parquet")
+    lines = feeds.table_stream(spark, root, "order_lines", "order_lines.parquet")
+    feeds.wait_for([feeds.completed_sales_lines(orders, lines, f"{work}/sales", f"{work}/checkpoint-join")])
+    sales_stream = spark.readStream.schema(spark.read.parquet(f"{work}/sales").schema).parquet(f"{work}/sales")
+    feeds.wait_for([feeds.monthly_net_totals(sales_stream, f"{work}/totals", f"{work}/checkpoint-totals")])
+    return feeds.monthly_net_revenue(spark, f"{work}/totals")
+
+
+def stream_refunds_by_day(spark: SparkSession, root: str) -> DataFrame:
+    work = run_folder(spark, "stream-refunds")
+    refund_rows = feeds.table_stream(spark, root, "refunds", "refunds.parquet")
+    feeds.wait_for([feeds.daily_refund_totals(refund_rows, f"{work}/totals", f"{work}/checkpoint")])
+    return feeds.daily_refunds(spark, f"{work}/totals")
+
+
+# Approximate aggregates
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(_tables(spark, root))
+
+
+def approx_order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_order_total_quantiles(_tables(spark, root))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_heavy_hitter_products(_tables(spark, root))
+
+
+# Learning
+
+
+def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
+    return learning.customer_kmeans_segments(_tables(spark, root))
+
+
+def frequently_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return learning.frequently_bought_together(_tables(spark, root))
+
+
+def campaign_response_model(spark: SparkSession, root: str) -> DataFrame:
+    return learning.campaign_response_model(_tables(spark, root))
+
+
+def monthly_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return learning.monthly_revenue_forecast(_tables(spark, root))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return learning.product_recommendations(_tables(spark, root))
