@@ -9,10 +9,10 @@ import duckdb
 import pytest
 
 from tillbook.model import TABLES
-from tillbook.operators import campaigns, customers, margin, payments, quality, refunds, sales, stock
+from tillbook.operators import campaigns, customers, learning, margin, payments, quality, refunds, sales, stock
 from tillbook.sources.raw import read_model
 
-MODULES = (sales, margin, refunds, customers, stock, campaigns, payments, quality)
+MODULES = (sales, margin, refunds, customers, stock, campaigns, payments, quality, learning)
 
 CASES = [
     (module, name[: -len("_SQL")].lower(), getattr(module, name))

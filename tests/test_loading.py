@@ -184,3 +184,14 @@ def test_publish_skips_a_published_group(spark, dirty, tmp_path):
     assert sorted(tuple(r) for r in forced) == first
     assert VersionedStore(spark, f"{root}/commercial").current() != version
     assert len(publish.publish_indicators(spark, t, root).collect()) == 12
+
+
+def test_parents_load_before_children():
+    from tillbook.plans.concurrency import dependency_levels
+
+    levels = dependency_levels(TABLES)
+    position = {spec.name: i for i, level in enumerate(levels) for spec in level}
+    for spec in TABLES:
+        for ref in spec.references:
+            assert position[ref.parent] < position[spec.name]
+    assert sum(len(level) for level in levels) == len(TABLES)

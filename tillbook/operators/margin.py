@@ -107,16 +107,24 @@ def top_products_per_category(t: Tables, k: int = 3) -> DataFrame:
 
 
 def below_cost_sales(t: Tables) -> DataFrame:
-    """Completed sales lines sold below cost after discount, and the money lost, per category."""
-    lines = sales_lines(t).filter(F.col("unit_price").isNotNull())
+    """Completed sales lines sold below cost after discount, and the money lost, per category.
+
+    Whether a line is below cost depends only on its product, price and discount, so
+    lines are first summed per (product, price, discount); the product join then sees
+    one row per price point instead of every line of a best-selling product.
+    """
+    points = (
+        sales_lines(t)
+        .filter(F.col("unit_price").isNotNull())
+        .groupBy("product_id", "unit_price", "discount_pct")
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
+    )
     products = distinct_rows(t["products"]).select("product_id", "category_id", "unit_cost")
-    # Below-cost is a per-line test against the product's cost, so lines meet products
-    # here; the join is on product id and adaptive execution splits a hot product.
-    below = lines.join(products, "product_id").filter(net_unit_price() < F.col("unit_cost"))
+    below = points.join(products, "product_id").filter(net_unit_price() < F.col("unit_cost"))
     per = below.groupBy("category_id").agg(
-        F.count("*").alias("lines"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.sum(F.col("quantity") * (F.col("unit_cost") - net_unit_price())).alias("loss"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum(F.col("units") * (F.col("unit_cost") - net_unit_price())).alias("loss"),
     )
     categories = distinct_rows(t["categories"]).select("category_id", F.col("name").alias("category"))
     return per.join(categories, "category_id").select(
@@ -220,3 +228,14 @@ PRICE_DEVIATION_LINES_SQL = (
     "FROM ol JOIN pr ON ol.product_id = pr.product_id WHERE ol.unit_price IS NOT NULL AND pr.list_price <> 0 "
     "AND abs(ol.unit_price - pr.list_price) > 0.20 * pr.list_price"
 )
+
+PROVIDER_SCORECARD_SQL = (
+    f"{_MARGIN_LINES}, s AS (SELECT pr.provider_id, sum(ml.net) AS net, sum(ml.margin) AS margin FROM ml "
+    "JOIN pr ON ml.product_id = pr.product_id GROUP BY pr.provider_id), "
+    "r AS (SELECT pr.provider_id, sum(rf.amount) AS refunded FROM rf JOIN pr ON rf.product_id = pr.product_id "
+    "GROUP BY pr.provider_id), k AS (SELECT provider_id, count(DISTINCT product_id) AS products FROM pr GROUP BY provider_id) "
+    "SELECT pv.provider_id, pv.lead_time_days, pv.rating, CAST(coalesce(k.products, 0) AS BIGINT) AS products, "
+    f"{S.money('coalesce(s.net, 0)')} AS net_revenue, {S.money('coalesce(s.margin, 0)')} AS gross_margin, "
+    f"{S.money('coalesce(r.refunded, 0)')} AS refunded FROM pv LEFT JOIN s ON pv.provider_id = s.provider_id "
+    "LEFT JOIN r ON pv.provider_id = r.provider_id LEFT JOIN k ON pv.provider_id = k.provider_id"
+)

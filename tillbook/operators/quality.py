@@ -382,3 +382,41 @@ CHECK_CAMPAIGN_DATES_SQL = (
     "SELECT DISTINCT campaign_id, starts_on, ends_on FROM campaigns WHERE ends_on < starts_on"
 )
 
+
+
+def _sql_row_rules(s: TableSpec) -> list[tuple[str, str]]:
+    rules = [(f"not_null:{c}", f"{c} IS NULL") for c in s.required if c not in s.defaults]
+    rules += [(f"not_null:{c}", "false") for c in s.required if c in s.defaults]
+    rules += [(f"allowed:{c}", f"{c} IS NOT NULL AND {c} NOT IN ({_sql_list(v)})") for c, v in s.allowed.items()]
+    rules += [(f"range:{b.column}", _sql_bound(b)) for b in s.bounds]
+    rules += [(f"length:{c}", f"length({c}) > {n}") for c, n in s.lengths.items()]
+    rules += [(f"fits:{c}", f"{c} IS NOT NULL AND abs({c}) >= {10 ** (p - sc)}") for c, (p, sc) in s.fits.items()]
+    rules += [(f"order:{a}>={b}", f"{a} < {b}") for a, b in s.ordered]
+    return rules
+
+
+def _sql_unique(s: TableSpec) -> str:
+    keys = ", ".join(s.key)
+    present = " AND ".join(f"{k} IS NOT NULL" for k in s.key)
+    return (
+        f"SELECT '{s.name}' AS table_name, 'unique:{','.join(s.key)}' AS rule, CAST(count(*) AS BIGINT) AS violations "
+        f"FROM (SELECT {keys} FROM (SELECT DISTINCT * FROM {s.name}) d WHERE {present} GROUP BY {keys} HAVING count(*) > 1) c"
+    )
+
+
+VALIDATE_MODEL_SQL = " UNION ALL ".join(
+    [
+        f"SELECT '{s.name}' AS table_name, '{name}' AS rule, CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS violations "
+        f"FROM (SELECT DISTINCT * FROM {s.name}) x"
+        for s in TABLES
+        for name, cond in _sql_row_rules(s)
+    ]
+    + [_sql_unique(s) for s in TABLES]
+    + [
+        f"SELECT '{s.name}' AS table_name, 'references:{r.column}->{r.parent}' AS rule, CAST(count(*) AS BIGINT) AS violations "
+        f"FROM (SELECT DISTINCT * FROM {s.name}) c WHERE {r.column} IS NOT NULL "
+        f"AND {r.column} NOT IN (SELECT {r.parent_column} FROM {r.parent} WHERE {r.parent_column} IS NOT NULL)"
+        for s in TABLES
+        for r in s.references
+    ]
+)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillbook.operators import campaigns, customers, margin, refunds, sales, stock
+from tillbook.plans.concurrency import in_parallel
 from tillbook.sources.store import VersionedStore
 
 Tables = dict[str, DataFrame]
@@ -66,9 +67,12 @@ def publish_indicators(
 
 def _publish_group(spark: SparkSession, t: Tables, store: VersionedStore, group: str) -> str:
     version = store.new_version()
-    for name, indicator in GROUPS[group].items():
+
+    def publish_one(name: str) -> None:
         # Indicator results are small (one row per month, store, segment...), so one file each.
-        indicator(t).coalesce(1).write.mode("errorifexists").parquet(f"{version}/{name}")
+        GROUPS[group][name](t).coalesce(1).write.mode("errorifexists").parquet(f"{version}/{name}")
+
+    in_parallel([lambda n=n: publish_one(n) for n in GROUPS[group]])
     store.mark_complete(version, group)
     return version
 

@@ -6,6 +6,8 @@ twelve tables of a folder as lazy DataFrames keyed by table name.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,10 +72,34 @@ def load_table(
     return df.select(*[F.col(n).cast(t).alias(n) if stored[n] != t else F.col(n) for n, t in spec.columns])
 
 
-def read_model(spark: SparkSession, root: str, fmt: str = "parquet", names=None) -> dict[str, DataFrame]:
-    """All model tables stored under ``root`` as ``{name}.{fmt}``, read lazily."""
-    wanted = [s for s in TABLES if names is None or s.name in names]
-    return {s.name: load_table(spark, s, table_path(root, s.name, fmt), fmt) for s in wanted}
+class ModelTables(Mapping):
+    """The model tables under one folder, each opened and schema-checked on first use.
+
+    A job touching three tables pays for three footer reads, not twelve.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", names=None):
+        self._spark, self._root, self._fmt = spark, root, fmt
+        self._names = [s.name for s in TABLES if names is None or s.name in names]
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._opened:
+            self._opened[name] = load_table(self._spark, name, table_path(self._root, name, self._fmt), self._fmt)
+        return self._opened[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def read_model(spark: SparkSession, root: str, fmt: str = "parquet", names=None) -> Mapping[str, DataFrame]:
+    """All model tables stored under ``root`` as ``{name}.{fmt}``, opened when first used."""
+    return ModelTables(spark, root, fmt, names)
 
 
 def distinct_rows(df: DataFrame, *cluster_by: str) -> DataFrame:

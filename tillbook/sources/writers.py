@@ -84,3 +84,22 @@ def assign_ids(df: DataFrame, id_col: str, order_by: Sequence[str], start: int =
     """
     out = with_positions(df, [F.asc(c) for c in order_by], id_col)
     return out.withColumn(id_col, F.col(id_col) + F.lit(start - 1)) if start != 1 else out
+
+
+# Plain-SQL statements of the rows these writers read back, over the raw tables.
+
+WRITE_CLUSTERED_ORDERS_SQL = (
+    "SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month FROM (SELECT DISTINCT * FROM sales_orders) o"
+)
+
+ASSIGN_LINE_IDS_SQL = (
+    "SELECT line_id, CAST(row_number() OVER (ORDER BY line_id) AS BIGINT) AS new_line_id "
+    "FROM (SELECT DISTINCT * FROM order_lines) l"
+)
+
+LOAD_TABLE_SQL = "SELECT line_id, order_id, product_id, quantity, unit_price, discount_pct FROM order_lines"
+
+APPLY_DEFAULTS_SQL = (
+    "SELECT line_id, order_id, product_id, quantity, unit_price, "
+    "CAST(coalesce(discount_pct, 0) AS DECIMAL(5,2)) AS discount_pct FROM order_lines"
+)
