@@ -155,6 +155,10 @@ def provider_scorecard(spark: SparkSession, root: str) -> DataFrame:
 # Refunds
 
 
+def refund_reasons_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return refunds.refund_reasons_by_department(_tables(spark, root))
+
+
 def refunds_by_reason_month(spark: SparkSession, root: str) -> DataFrame:
     return refunds.refunds_by_reason_month(_tables(spark, root))
 
@@ -235,6 +239,10 @@ def unpaid_completed_orders(spark: SparkSession, root: str) -> DataFrame:
     return payments.unpaid_completed_orders(_tables(spark, root))
 
 
+def payment_lag_by_method(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payment_lag_by_method(_tables(spark, root))
+
+
 def payments_by_method_month(spark: SparkSession, root: str) -> DataFrame:
     return payments.payments_by_method_month(_tables(spark, root))
 

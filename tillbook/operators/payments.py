@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import sqltext as S
-from tillbook.functions.measures import month_start, net_amount, round_money
+from tillbook.functions.measures import month_start, net_amount, percent, ratio, round_money
 from tillbook.operators.sales import distinct_lines, orders_with_status
 from tillbook.sources.raw import distinct_rows
 
@@ -63,6 +63,29 @@ def orders_by_status_month(t: Tables) -> DataFrame:
     )
 
 
+def payment_lag_by_method(t: Tables, late_after_days: int = 7) -> DataFrame:
+    """How long after the order each payment method is paid: payments, mean and longest lag, late share.
+
+    Distinct payments of known, dated orders; lag = paid_on minus order_date in days
+    (negative when paid before the order date). A payment is late when its lag is above
+    ``late_after_days``.
+    """
+    orders = distinct_rows(t["sales_orders"], "order_id").filter(F.col("order_date").isNotNull())
+    paid = distinct_rows(t["payments"], "order_id").filter(F.col("paid_on").isNotNull())
+    lag = F.datediff("paid_on", "order_date")
+    return (
+        paid.join(orders.select("order_id", "order_date"), "order_id")
+        .withColumn("lag", lag)
+        .groupBy("method")
+        .agg(
+            F.count("*").alias("payments"),
+            ratio(F.sum("lag"), F.count("*")).alias("avg_lag_days"),
+            F.max("lag").cast("int").alias("max_lag_days"),
+            percent(F.count_if(F.col("lag") > late_after_days), F.count("*")).alias("late_pct"),
+        )
+    )
+
+
 PAYMENT_RECONCILIATION_SQL = (
     f"WITH {S.DISTINCT_TABLES}, n AS (SELECT order_id, sum({S.net()}) AS net FROM ol GROUP BY order_id), "
     "p AS (SELECT order_id, sum(amount) AS paid FROM pm GROUP BY order_id), "
@@ -89,3 +112,11 @@ ORDERS_BY_STATUS_MONTH_SQL = (
     f"WITH {S.DISTINCT_TABLES} SELECT {S.month('order_date')} AS month, status, "
     "CAST(count(DISTINCT order_id) AS BIGINT) AS orders FROM so WHERE order_date IS NOT NULL GROUP BY 1, 2"
 )
+
+PAYMENT_LAG_BY_METHOD_SQL = (
+    f"WITH {S.DISTINCT_TABLES}, j AS (SELECT pm.method, CAST(pm.paid_on - so.order_date AS BIGINT) AS lag FROM pm "
+    "JOIN so ON pm.order_id = so.order_id WHERE so.order_date IS NOT NULL AND pm.paid_on IS NOT NULL) "
+    f"SELECT method, CAST(count(*) AS BIGINT) AS payments, {S.ratio('sum(lag)', 'count(*)')} AS avg_lag_days, "
+    f"CAST(max(lag) AS INTEGER) AS max_lag_days, {S.percent('count(*) FILTER (WHERE lag > 7)', 'count(*)')} AS late_pct "
+    "FROM j GROUP BY method"
+)

@@ -130,11 +130,11 @@ def check_unique_keys(t: Tables) -> DataFrame:
     """Key values stored more than once, with stored and distinct row counts."""
     parts = []
     for spec in TABLES:
-        stored = t[spec.name]
+        # Null keys are never reported, so they are dropped before the shuffle on the key.
+        stored = t[spec.name].filter(_key_present(spec))
         per_row = stored.repartition(*spec.key).groupBy(*stored.columns).agg(F.count("*").alias("_n"))
         parts.append(
-            per_row.filter(_key_present(spec))
-            .groupBy(*spec.key)
+            per_row.groupBy(*spec.key)
             .agg(F.sum("_n").alias("rows"), F.count("*").alias("distinct_rows"))
             .filter(F.col("rows") > 1)
             .select(
