@@ -2,6 +2,7 @@
 
 Every table is built from its model spec: tests give the columns they care about and
 the rest take a valid constant, so a row only breaks the rules a test means it to.
+All names, places and amounts here are made up for the tests.
 """
 
 from __future__ import annotations

@@ -31,8 +31,9 @@ def _contacts_per_campaign(t: Tables) -> DataFrame:
 def campaign_efficiency(t: Tables, budget_per: str = "contact") -> DataFrame:
     """Contacts, responses, response rate and cost per response by campaign type, highest rate first.
 
-    ``budget_per="contact"`` adds a campaign's budget once per contact, as the original
-    dashboard does; ``budget_per="campaign"`` counts each contacted campaign's budget once.
+    ``budget_per="contact"`` adds a campaign's budget once per contact, the convention of
+    the published indicator; ``budget_per="campaign"`` counts each contacted campaign's
+    budget once, which gives the true cost per response.
     """
     if budget_per not in ("contact", "campaign"):
         raise ValueError("budget_per is 'contact' or 'campaign'")
