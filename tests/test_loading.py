@@ -195,3 +195,37 @@ def test_parents_load_before_children():
         for ref in spec.references:
             assert position[ref.parent] < position[spec.name]
     assert sum(len(level) for level in levels) == len(TABLES)
+
+
+def test_published_tables_equal_direct_results(spark, dirty, tmp_path):
+    from tillbook.operators import sales
+
+    t = raw.read_model(spark, dirty)
+    root = str(tmp_path / "published")
+    publish.publish_indicators(spark, t, root, "commercial")
+    version = VersionedStore(spark, f"{root}/commercial").current()
+    for name in ("net_revenue_by_month", "average_ticket_by_channel", "top_products"):
+        published = sorted(tuple(r) for r in spark.read.parquet(f"{version}/{name}").collect())
+        direct = sorted(tuple(r) for r in getattr(sales, name)(t).collect())
+        assert published == direct
+
+
+def test_prepared_tables_join_without_a_shuffle(spark, dirty, tmp_path):
+    import contextlib
+    import io
+
+    from tillbook.operators import sales
+
+    t = raw.read_model(spark, dirty)
+    shared = raw.bucket_by_key(spark, t, str(tmp_path / "prepared"), {"sales_orders": ("order_id",), "order_lines": ("order_id",)})
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            sales.sales_lines(shared).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    text = out.getvalue()
+    assert "SortMergeJoin" in text and "Exchange" not in text
+    assert sorted(tuple(r) for r in sales.sales_lines(shared).collect()) == sorted(tuple(r) for r in sales.sales_lines(t).collect())

@@ -14,17 +14,17 @@ from tillbook.functions import sqltext as S
 from tillbook.functions.measures import percent, ratio, round_money
 from tillbook.operators.sales import distinct_lines, orders_with_status
 from tillbook.functions.measures import net_amount
-from tillbook.sources.raw import distinct_rows
+from tillbook.sources.raw import distinct_table
 
 Tables = dict[str, DataFrame]
 
 
 def _contacts_per_campaign(t: Tables) -> DataFrame:
-    contacts = distinct_rows(t["campaign_contacts"])
+    contacts = distinct_table(t, "campaign_contacts")
     per = contacts.groupBy("campaign_id").agg(
         F.count("*").alias("contacts"), F.count_if(F.col("responded")).alias("responses")
     )
-    campaigns = distinct_rows(t["campaigns"]).select("campaign_id", "campaign_type", "budget")
+    campaigns = distinct_table(t, "campaigns").select("campaign_id", "campaign_type", "budget")
     return per.join(campaigns, "campaign_id")
 
 
@@ -64,9 +64,9 @@ def campaign_efficiency_campaign_budget(t: Tables) -> DataFrame:
 
 def campaign_response_by_segment(t: Tables) -> DataFrame:
     """Response rate of campaign contacts by campaign type and customer segment."""
-    contacts = distinct_rows(t["campaign_contacts"])
-    campaigns = distinct_rows(t["campaigns"]).select("campaign_id", "campaign_type")
-    customers = distinct_rows(t["customers"]).select("customer_id", "segment")
+    contacts = distinct_table(t, "campaign_contacts")
+    campaigns = distinct_table(t, "campaigns").select("campaign_id", "campaign_type")
+    customers = distinct_table(t, "customers").select("customer_id", "segment")
     return (
         contacts.join(campaigns, "campaign_id")
         .join(customers, "customer_id")
@@ -82,9 +82,9 @@ def campaign_attributed_revenue(t: Tables) -> DataFrame:
     Orders are first summed per customer and day, so the walk-in customer's many orders
     reach the join with responders as at most one row per day.
     """
-    campaigns = distinct_rows(t["campaigns"]).select("campaign_id", "starts_on", "ends_on", "budget")
+    campaigns = distinct_table(t, "campaigns").select("campaign_id", "starts_on", "ends_on", "budget")
     responders = (
-        distinct_rows(t["campaign_contacts"])
+        distinct_table(t, "campaign_contacts")
         .filter(F.col("responded"))
         .select("campaign_id", "customer_id")
         .distinct()

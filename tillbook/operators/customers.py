@@ -18,7 +18,7 @@ from tillbook.functions import sqltext as S
 from tillbook.functions.measures import month_start, net_amount, percent, ratio, round_money
 from tillbook.operators.ranking import with_positions
 from tillbook.operators.sales import distinct_lines, orders_with_status
-from tillbook.sources.raw import distinct_rows
+from tillbook.sources.raw import distinct_table
 
 Tables = dict[str, DataFrame]
 
@@ -32,7 +32,7 @@ def _net_per_order(t: Tables) -> DataFrame:
 def purchase_frequency_by_segment(t: Tables) -> DataFrame:
     """Completed orders per buying customer in each segment, highest first."""
     orders = orders_with_status(t).select("order_id", "customer_id")
-    segments = distinct_rows(t["customers"]).select("customer_id", "segment").distinct()
+    segments = distinct_table(t, "customers").select("customer_id", "segment").distinct()
     return (
         orders.join(segments, "customer_id")
         .groupBy("segment")
@@ -51,7 +51,7 @@ def customer_value_summary(t: Tables) -> DataFrame:
         F.min("order_date").alias("first_order_on"),
         F.max("order_date").alias("last_order_on"),
     )
-    customers = distinct_rows(t["customers"]).select("customer_id", "segment").distinct()
+    customers = distinct_table(t, "customers").select("customer_id", "segment").distinct()
     return customers.join(per, "customer_id", "left").select(
         "customer_id",
         "segment",
@@ -123,7 +123,7 @@ def cohort_retention(t: Tables) -> DataFrame:
 
 def new_customers_by_month(t: Tables) -> DataFrame:
     """Customers registered per month beside known customers making their first completed purchase."""
-    customers = distinct_rows(t["customers"])
+    customers = distinct_table(t, "customers")
     registered = (
         customers.filter(F.col("registered_on").isNotNull())
         .groupBy(month_start("registered_on").alias("month"))
@@ -148,7 +148,7 @@ def new_customers_by_month(t: Tables) -> DataFrame:
 def repeat_purchase_rate_by_segment(t: Tables) -> DataFrame:
     """Share of each segment's buying customers who placed a second completed order."""
     per_customer = orders_with_status(t).groupBy("customer_id").agg(F.count_distinct("order_id").alias("orders"))
-    segments = distinct_rows(t["customers"]).select("customer_id", "segment").distinct()
+    segments = distinct_table(t, "customers").select("customer_id", "segment").distinct()
     return (
         per_customer.join(segments, "customer_id")
         .groupBy("segment")
@@ -178,7 +178,7 @@ def normal_text_udf():
 def customer_name_duplicates(t: Tables) -> DataFrame:
     """Customers registered more than once under different ids, matched on normalised name and city."""
     normal = normal_text_udf()
-    keyed = distinct_rows(t["customers"]).select(
+    keyed = distinct_table(t, "customers").select(
         "customer_id",
         F.concat_ws("|", normal("name"), normal("city")).alias("match_key"),
     ).filter(F.col("customer_id").isNotNull())

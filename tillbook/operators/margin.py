@@ -15,7 +15,7 @@ from tillbook.functions import sqltext as S
 from tillbook.functions.measures import net_unit_price, percent, round_money
 from tillbook.operators.ranking import with_positions
 from tillbook.operators.sales import sales_lines
-from tillbook.sources.raw import distinct_rows
+from tillbook.sources.raw import distinct_table
 
 Tables = dict[str, DataFrame]
 
@@ -30,14 +30,14 @@ def product_sales(t: Tables, statuses=("completed",)) -> DataFrame:
         F.sum("net").alias("net"),
         F.sum(F.when(F.col("unit_price").isNotNull(), F.col("quantity"))).alias("priced_units"),
     )
-    products = distinct_rows(t["products"])
+    products = distinct_table(t, "products")
     return per.join(products, "product_id").withColumn(
         "margin", F.col("net") - F.col("priced_units") * F.col("unit_cost")
     )
 
 
 def _with_categories(t: Tables, df: DataFrame) -> DataFrame:
-    categories = distinct_rows(t["categories"]).select(
+    categories = distinct_table(t, "categories").select(
         "category_id", F.col("name").alias("category"), "department"
     )
     return df.join(categories, "category_id")
@@ -119,14 +119,14 @@ def below_cost_sales(t: Tables) -> DataFrame:
         .groupBy("product_id", "unit_price", "discount_pct")
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
     )
-    products = distinct_rows(t["products"]).select("product_id", "category_id", "unit_cost")
+    products = distinct_table(t, "products").select("product_id", "category_id", "unit_cost")
     below = points.join(products, "product_id").filter(net_unit_price() < F.col("unit_cost"))
     per = below.groupBy("category_id").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("units").cast("bigint").alias("units"),
         F.sum(F.col("units") * (F.col("unit_cost") - net_unit_price())).alias("loss"),
     )
-    categories = distinct_rows(t["categories"]).select("category_id", F.col("name").alias("category"))
+    categories = distinct_table(t, "categories").select("category_id", F.col("name").alias("category"))
     return per.join(categories, "category_id").select(
         "category_id", "category", "lines", "units", round_money("loss").alias("loss")
     )
@@ -134,8 +134,8 @@ def below_cost_sales(t: Tables) -> DataFrame:
 
 def price_deviation_lines(t: Tables, tolerance_pct: int = 20) -> DataFrame:
     """Lines of any status charged more than ``tolerance_pct`` percent away from the list price."""
-    lines = distinct_rows(t["order_lines"]).filter(F.col("unit_price").isNotNull())
-    products = distinct_rows(t["products"]).select("product_id", "list_price").filter(
+    lines = distinct_table(t, "order_lines").filter(F.col("unit_price").isNotNull())
+    products = distinct_table(t, "products").select("product_id", "list_price").filter(
         F.col("list_price").isNotNull() & (F.col("list_price") != 0)
     )
     joined = lines.join(products, "product_id")
@@ -152,9 +152,9 @@ def price_deviation_lines(t: Tables, tolerance_pct: int = 20) -> DataFrame:
 
 def provider_scorecard(t: Tables) -> DataFrame:
     """Per provider: products supplied, completed net revenue and margin, refunds, lead time and rating."""
-    products = distinct_rows(t["products"])
+    products = distinct_table(t, "products")
     sold = product_sales(t).select("product_id", "net", "margin")
-    refunds = distinct_rows(t["refunds"]).groupBy("product_id").agg(F.sum("amount").alias("refunded"))
+    refunds = distinct_table(t, "refunds").groupBy("product_id").agg(F.sum("amount").alias("refunded"))
     per_product = products.select("product_id", "provider_id").join(sold, "product_id", "left").join(
         refunds, "product_id", "left"
     )
@@ -164,7 +164,7 @@ def provider_scorecard(t: Tables) -> DataFrame:
         F.sum("margin").alias("margin"),
         F.sum("refunded").alias("refunded"),
     )
-    providers = distinct_rows(t["providers"]).select("provider_id", "lead_time_days", "rating")
+    providers = distinct_table(t, "providers").select("provider_id", "lead_time_days", "rating")
     zero = F.lit(0)
     return providers.join(per_provider, "provider_id", "left").select(
         "provider_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import sqltext as S
 from tillbook.functions.measures import month_start, net_amount, percent, ratio, round_money
 from tillbook.operators.sales import distinct_lines, orders_with_status
-from tillbook.sources.raw import distinct_rows
+from tillbook.sources.raw import distinct_table
 
 Tables = dict[str, DataFrame]
 
@@ -20,7 +20,7 @@ def _order_net(t: Tables) -> DataFrame:
 def payment_reconciliation(t: Tables) -> DataFrame:
     """Closed orders' rounded net value against what was paid: balanced, underpaid or overpaid."""
     orders = orders_with_status(t, ("completed", "returned")).select("order_id", "status")
-    paid = distinct_rows(t["payments"], "order_id").groupBy("order_id").agg(F.sum("amount").alias("paid"))
+    paid = distinct_table(t, "payments", "order_id").groupBy("order_id").agg(F.sum("amount").alias("paid"))
     order_net = round_money(F.coalesce(F.col("net"), F.lit(0)))
     paid_amount = F.coalesce(F.col("paid"), F.lit(0)).cast("decimal(18,2)")
     out = orders.join(_order_net(t), "order_id", "left").join(paid, "order_id", "left").select(
@@ -47,7 +47,7 @@ def unpaid_completed_orders(t: Tables) -> DataFrame:
 def payments_by_method_month(t: Tables) -> DataFrame:
     """Number and amount of payments per month paid and method as stored."""
     return (
-        distinct_rows(t["payments"])
+        distinct_table(t, "payments")
         .groupBy(month_start("paid_on").alias("month"), "method")
         .agg(F.count("*").alias("payments"), round_money(F.sum("amount")).alias("amount"))
     )
@@ -56,7 +56,7 @@ def payments_by_method_month(t: Tables) -> DataFrame:
 def orders_by_status_month(t: Tables) -> DataFrame:
     """Distinct orders per order month and status as stored."""
     return (
-        distinct_rows(t["sales_orders"])
+        distinct_table(t, "sales_orders")
         .filter(F.col("order_date").isNotNull())
         .groupBy(month_start("order_date").alias("month"), "status")
         .agg(F.count_distinct("order_id").alias("orders"))
@@ -70,8 +70,8 @@ def payment_lag_by_method(t: Tables, late_after_days: int = 7) -> DataFrame:
     (negative when paid before the order date). A payment is late when its lag is above
     ``late_after_days``.
     """
-    orders = distinct_rows(t["sales_orders"], "order_id").filter(F.col("order_date").isNotNull())
-    paid = distinct_rows(t["payments"], "order_id").filter(F.col("paid_on").isNotNull())
+    orders = distinct_table(t, "sales_orders", "order_id").filter(F.col("order_date").isNotNull())
+    paid = distinct_table(t, "payments", "order_id").filter(F.col("paid_on").isNotNull())
     lag = F.datediff("paid_on", "order_date")
     return (
         paid.join(orders.select("order_id", "order_date"), "order_id")

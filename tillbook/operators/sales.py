@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import sqltext as S
 from tillbook.functions.measures import month_start, net_amount, percent, ratio, round_money
-from tillbook.sources.raw import distinct_rows
+from tillbook.sources.raw import distinct_table
 
 Tables = dict[str, DataFrame]
 
@@ -25,14 +25,15 @@ ORDER_COLUMNS = ("customer_id", "employee_id", "store_id", "order_date", "status
 
 def orders_with_status(t: Tables, statuses=COMPLETED, dated: bool = False) -> DataFrame:
     """Distinct sales orders whose status is exactly one of ``statuses``."""
-    o = t["sales_orders"].filter(F.col("status").isin(*statuses))
+    # The filters are pushed below the de-duplication, down to the scan.
+    o = distinct_table(t, "sales_orders", "order_id").filter(F.col("status").isin(*statuses))
     if dated:
         o = o.filter(F.col("order_date").isNotNull())
-    return distinct_rows(o, "order_id")
+    return o
 
 
 def distinct_lines(t: Tables) -> DataFrame:
-    return distinct_rows(t["order_lines"], "order_id")
+    return distinct_table(t, "order_lines", "order_id")
 
 
 def sales_lines(t: Tables, statuses=COMPLETED, dated: bool = False) -> DataFrame:
@@ -63,7 +64,7 @@ def net_revenue_by_month(t: Tables) -> DataFrame:
 def net_revenue_by_store(t: Tables) -> DataFrame:
     """Net revenue per store name, highest first; stores sharing a name merge."""
     per_store = _by_key(sales_lines(t), "store_id")
-    stores = distinct_rows(t["stores"]).select("store_id", "name")
+    stores = distinct_table(t, "stores").select("store_id", "name")
     return (
         per_store.join(stores, "store_id")
         .groupBy(F.col("name").alias("store"))
@@ -75,8 +76,8 @@ def net_revenue_by_store(t: Tables) -> DataFrame:
 def _net_by_category(t: Tables, sales: DataFrame) -> DataFrame:
     """Sales summed per product, then attached to product and category rows."""
     per_product = _by_key(sales, "product_id")
-    products = distinct_rows(t["products"]).select("product_id", "category_id")
-    categories = distinct_rows(t["categories"]).select("category_id", F.col("name").alias("category"), "department")
+    products = distinct_table(t, "products").select("product_id", "category_id")
+    categories = distinct_table(t, "categories").select("category_id", F.col("name").alias("category"), "department")
     return per_product.join(products, "product_id").join(categories, "category_id")
 
 
@@ -116,7 +117,7 @@ def top_products(t: Tables, n: int = 10) -> DataFrame:
     per_product = sales_lines(t).groupBy("product_id").agg(
         F.sum("quantity").alias("units"), F.sum("net").alias("net")
     )
-    products = distinct_rows(t["products"]).select("product_id", "name")
+    products = distinct_table(t, "products").select("product_id", "name")
     return (
         per_product.join(products, "product_id")
         .groupBy(F.col("name").alias("product"))
@@ -129,7 +130,7 @@ def top_products(t: Tables, n: int = 10) -> DataFrame:
 def net_revenue_by_segment(t: Tables) -> DataFrame:
     """Net revenue per customer segment as stored, highest first."""
     per_customer = _by_key(sales_lines(t), "customer_id")
-    customers = distinct_rows(t["customers"]).select("customer_id", "segment")
+    customers = distinct_table(t, "customers").select("customer_id", "segment")
     return (
         per_customer.join(customers, "customer_id")
         .groupBy("segment")
@@ -143,7 +144,7 @@ def net_revenue_by_store_month(t: Tables) -> DataFrame:
     per = sales_lines(t, dated=True).groupBy("store_id", month_start("order_date").alias("month")).agg(
         F.sum("net").alias("net")
     )
-    stores = distinct_rows(t["stores"]).select("store_id", F.col("name").alias("store"))
+    stores = distinct_table(t, "stores").select("store_id", F.col("name").alias("store"))
     return per.join(stores, "store_id").select(
         "store_id", "month", "store", round_money("net").alias("net_revenue")
     )
@@ -154,7 +155,7 @@ def net_revenue_by_region(t: Tables) -> DataFrame:
     per_store = sales_lines(t).groupBy("store_id").agg(
         F.sum("net").alias("net"), F.count_distinct("order_id").alias("orders")
     )
-    stores = distinct_rows(t["stores"]).select("store_id", "region")
+    stores = distinct_table(t, "stores").select("store_id", "region")
     # An order belongs to one store, so per-store distinct orders add up per region.
     return (
         per_store.join(stores, "store_id")
@@ -266,7 +267,7 @@ def basket_size_by_channel(t: Tables) -> DataFrame:
 
 def orders_without_lines(t: Tables) -> DataFrame:
     """Orders, whatever their status, that have no order line at all."""
-    orders = distinct_rows(t["sales_orders"], "order_id")
+    orders = distinct_table(t, "sales_orders", "order_id")
     line_orders = t["order_lines"].select("order_id")
     return orders.join(line_orders, "order_id", "left_anti").select("order_id", "status", "order_date", "store_id")
 

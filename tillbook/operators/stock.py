@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import sqltext as S
 from tillbook.functions.measures import ratio, round_money
 from tillbook.operators.sales import sales_lines
-from tillbook.sources.raw import distinct_rows
+from tillbook.sources.raw import distinct_table
 
 Tables = dict[str, DataFrame]
 
@@ -19,13 +19,13 @@ STOCK_AS_OF = date(2024, 12, 31)
 
 def low_stock_rows(t: Tables) -> DataFrame:
     """Distinct stock rows strictly below their minimum; a null minimum is never low."""
-    return distinct_rows(t["inventory"]).filter(F.col("on_hand") < F.col("min_stock"))
+    return distinct_table(t, "inventory").filter(F.col("on_hand") < F.col("min_stock"))
 
 
 def low_stock_by_store(t: Tables) -> DataFrame:
     """Number of stock rows below minimum per store name, most first; stores without any are absent."""
     per_store = low_stock_rows(t).groupBy("store_id").agg(F.count("*").alias("low"))
-    stores = distinct_rows(t["stores"]).select("store_id", "name")
+    stores = distinct_table(t, "stores").select("store_id", "name")
     return (
         per_store.join(stores, "store_id")
         .groupBy(F.col("name").alias("store"))
@@ -36,8 +36,8 @@ def low_stock_by_store(t: Tables) -> DataFrame:
 
 def low_stock_detail(t: Tables) -> DataFrame:
     """Replenishment work list: every low stock row with its shortfall and product and store names."""
-    products = distinct_rows(t["products"]).select("product_id", F.col("name").alias("product"))
-    stores = distinct_rows(t["stores"]).select("store_id", F.col("name").alias("store"))
+    products = distinct_table(t, "products").select("product_id", F.col("name").alias("product"))
+    stores = distinct_table(t, "stores").select("store_id", F.col("name").alias("store"))
     return (
         low_stock_rows(t)
         .join(products, "product_id", "left")
@@ -64,7 +64,7 @@ def stock_cover_days(t: Tables, as_of: date = STOCK_AS_OF, days: int = 90) -> Da
         .groupBy("product_id", "store_id")
         .agg(F.sum("quantity").alias("units"))
     )
-    stock = distinct_rows(t["inventory"]).select("product_id", "store_id", "on_hand").distinct()
+    stock = distinct_table(t, "inventory").select("product_id", "store_id", "on_hand").distinct()
     units = F.coalesce(F.col("units"), F.lit(0)).cast("bigint")
     return stock.join(recent, ["product_id", "store_id"], "left").select(
         "product_id",
@@ -85,7 +85,7 @@ def stale_restock_inventory(t: Tables, as_of: date = STOCK_AS_OF, max_age_days:
         .when(d > F.lit(as_of), "future")
     )
     return (
-        distinct_rows(t["inventory"])
+        distinct_table(t, "inventory")
         .select("product_id", "store_id", "last_restocked_on")
         .distinct()
         .withColumn("state", state)
@@ -102,10 +102,10 @@ def stale_restock_inventory(t: Tables, as_of: date = STOCK_AS_OF, max_age_days:
 
 def inventory_value_by_store(t: Tables) -> DataFrame:
     """Stock rows, units and their value at current cost per store."""
-    products = distinct_rows(t["products"]).select("product_id", "unit_cost")
-    stores = distinct_rows(t["stores"]).select("store_id", F.col("name").alias("store"))
+    products = distinct_table(t, "products").select("product_id", "unit_cost")
+    stores = distinct_table(t, "stores").select("store_id", F.col("name").alias("store"))
     return (
-        distinct_rows(t["inventory"])
+        distinct_table(t, "inventory")
         .join(products, "product_id")
         .join(stores, "store_id")
         .groupBy("store_id", "store")

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tillbook.operators import campaigns, customers, margin, refunds, sales, stock
 from tillbook.plans.concurrency import in_parallel
+from tillbook.sources.raw import bucket_by_key
 from tillbook.sources.store import VersionedStore
 
 Tables = dict[str, DataFrame]
@@ -67,10 +68,15 @@ def publish_indicators(
 
 def _publish_group(spark: SparkSession, t: Tables, store: VersionedStore, group: str) -> str:
     version = store.new_version()
+    # Orders and lines feed most indicators: de-duplicate and bucket them by order once,
+    # so no indicator shuffles them again to join them.
+    shared = bucket_by_key(
+        spark, t, f"{version}/_prepared", {"sales_orders": ("order_id",), "order_lines": ("order_id",)}
+    )
 
     def publish_one(name: str) -> None:
         # Indicator results are small (one row per month, store, segment...), so one file each.
-        GROUPS[group][name](t).coalesce(1).write.mode("errorifexists").parquet(f"{version}/{name}")
+        GROUPS[group][name](shared).coalesce(1).write.mode("errorifexists").parquet(f"{version}/{name}")
 
     in_parallel([lambda n=n: publish_one(n) for n in GROUPS[group]])
     store.mark_complete(version, group)

@@ -6,6 +6,7 @@ twelve tables of a folder as lazy DataFrames keyed by table name.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,3 +113,62 @@ def distinct_rows(df: DataFrame, *cluster_by: str) -> DataFrame:
     if cluster_by:
         df = df.repartition(*cluster_by)
     return df.distinct()
+
+
+class PreparedTables(Mapping):
+    """Model tables where some are already de-duplicated and bucketed by a key.
+
+    Jobs that read the same large tables many times (publishing a group of
+    indicators) prepare them once; operators then use them as they are, and joins on
+    the bucket key between prepared tables need no shuffle.
+    """
+
+    def __init__(self, base: Mapping[str, DataFrame], prepared: dict[str, tuple[DataFrame, tuple[str, ...]]]):
+        self._base = base
+        self._prepared = prepared
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._prepared[name][0] if name in self._prepared else self._base[name]
+
+    def __iter__(self):
+        return iter(self._base)
+
+    def __len__(self) -> int:
+        return len(self._base)
+
+    def prepared_by(self, name: str) -> tuple[str, ...] | None:
+        return self._prepared[name][1] if name in self._prepared else None
+
+
+def distinct_table(t: Mapping[str, DataFrame], name: str, *cluster_by: str) -> DataFrame:
+    """Distinct rows of table ``name``, clustered by ``cluster_by`` when given.
+
+    A table that ``t`` already holds de-duplicated and bucketed by the same key is
+    used as it is.
+    """
+    prepared = t.prepared_by(name) if isinstance(t, PreparedTables) else None
+    if prepared is not None and (not cluster_by or tuple(cluster_by) == prepared):
+        return t[name]
+    return distinct_rows(t[name], *cluster_by)
+
+
+def bucket_by_key(
+    spark: SparkSession, t: Mapping[str, DataFrame], folder: str, names_and_keys: dict[str, tuple[str, ...]], buckets: int | None = None
+) -> PreparedTables:
+    """Write the distinct rows of each named table once, bucketed and sorted by its key, under ``folder``.
+
+    The copies are registered as session tables (their files stay in ``folder``) and
+    returned in a ``PreparedTables`` mapping.
+    """
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prepared = {}
+    for name, keys in names_and_keys.items():
+        table_name = f"prepared_{name}_{uuid.uuid4().hex[:12]}"
+        (
+            t[name].repartition(n, *keys).distinct()
+            .write.bucketBy(n, *keys).sortBy(*keys)
+            .option("path", f"{folder.rstrip('/')}/{name}")
+            .saveAsTable(table_name)
+        )
+        prepared[name] = (spark.table(table_name), tuple(keys))
+    return PreparedTables(t, prepared)
