@@ -229,3 +229,19 @@ def test_prepared_tables_join_without_a_shuffle(spark, dirty, tmp_path):
     text = out.getvalue()
     assert "SortMergeJoin" in text and "Exchange" not in text
     assert sorted(tuple(r) for r in sales.sales_lines(shared).collect()) == sorted(tuple(r) for r in sales.sales_lines(t).collect())
+
+
+def test_quarantine_counts_match_the_load(spark, dirty, tmp_path):
+    root = str(tmp_path / "curated")
+    loaded = summary(load.load_retail_model(spark, dirty, root))
+    version = VersionedStore(spark, root).current()
+    rules = load.quarantined_rules(spark, version)
+    per_table = {r.table_name: r.n for r in rules.groupBy("table_name").agg(F.count_distinct("row_key").alias("n")).collect()}
+    for name, (_, _, rejected, _) in loaded.items():
+        assert per_table.get(name, 0) == rejected
+
+
+def test_run_sql_sees_every_table(spark, dirty):
+    t = raw.read_model(spark, dirty)
+    out = publish.run_sql(spark, t, "SELECT count(*) AS n FROM sales_orders JOIN stores USING (store_id)")
+    assert out.first().n == t["sales_orders"].join(t["stores"], "store_id").count()

@@ -177,3 +177,18 @@ def test_name_duplicates_ignore_case_blanks_and_accents(spark):
     }
     got = {r.customer_id: (r.match_key, r.group_size, r.first_customer_id) for r in customers.customer_name_duplicates(t).collect()}
     assert got == {c: ("jose perez|malaga", 3, 3) for c in (3, 7, 9)}
+
+
+def test_name_duplicates_match_brute_force(sf001):
+    import unicodedata
+
+    def normal(text):
+        bare = "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c))
+        return " ".join(bare.lower().split())
+
+    groups = {}
+    for r in sf001["customers"].distinct().collect():
+        groups.setdefault(f"{normal(r.name)}|{normal(r.city)}", set()).add(r.customer_id)
+    want = {c: (k, len(ids), min(ids)) for k, ids in groups.items() if len(ids) > 1 for c in ids}
+    got = {r.customer_id: (r.match_key, r.group_size, r.first_customer_id) for r in customers.customer_name_duplicates(sf001).collect()}
+    assert got == want and len(got) > 0
