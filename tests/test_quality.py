@@ -134,3 +134,26 @@ def test_defaults_fill_missing_and_null(spark):
 
 def test_model_helper_builds_valid_rows(spark):
     assert model(spark, {})["stores"].count() == 1
+
+
+def test_raw_text_values_that_do_not_fit_their_type(spark, tmp_path):
+    from tillbook.sources.raw import load_table
+
+    path = tmp_path / "order_lines.csv"
+    path.write_text(
+        "line_id,order_id,product_id,quantity,unit_price,discount_pct\n"
+        "1,1,1,2,5.025,0\n"
+        "2,1,1,two,10.00,0\n"
+        "3,1,1,1,123456789012.00,0\n"
+        "4,1,1,1,10.00,\n"
+    )
+    raw = load_table(spark, "order_lines", str(path), fmt="csv", raw=True)
+    found = {r.column_name: r.violations for r in quality.check_castable(raw, "order_lines").collect()}
+    assert found == {"line_id": 0, "order_id": 0, "product_id": 0, "quantity": 1, "unit_price": 1, "discount_pct": 0}
+    stores = tmp_path / "stores.csv"
+    stores.write_text("store_id,name,city,region,opened_on\n1,A,B,C,2024-02-30\n2,A,B,C,2024-02-29\n")
+    raw = load_table(spark, "stores", str(stores), fmt="csv", raw=True)
+    assert {r.column_name: r.violations for r in quality.check_castable(raw, "stores").collect()}["opened_on"] == 1
+    typed = load_table(spark, "order_lines", str(tmp_path / "order_lines.csv"), fmt="csv")
+    with pytest.raises(Exception):
+        typed.collect()

@@ -93,6 +93,10 @@ def net_revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
     return sales.net_revenue_by_region(_tables(spark, root))
 
 
+def net_revenue_by_region_department(spark: SparkSession, root: str) -> DataFrame:
+    return sales.net_revenue_by_region_department(_tables(spark, root))
+
+
 def channel_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
     return sales.channel_mix_by_month(_tables(spark, root))
 
@@ -167,6 +171,10 @@ def refund_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
     return refunds.refund_rate_by_category(_tables(spark, root))
 
 
+def refund_rate_by_store(spark: SparkSession, root: str) -> DataFrame:
+    return refunds.refund_rate_by_store(_tables(spark, root))
+
+
 def refund_lag_days(spark: SparkSession, root: str) -> DataFrame:
     return refunds.refund_lag_days(_tables(spark, root))
 

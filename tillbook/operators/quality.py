@@ -240,6 +240,23 @@ def check_type_fit(t: Tables) -> DataFrame:
     return _union(parts)
 
 
+def check_castable(raw: DataFrame, spec: TableSpec | str) -> DataFrame:
+    """For a table read as raw text (``load_table(..., raw=True)``), count distinct rows per
+    declared column whose non-null value cannot be read as the declared type.
+
+    Impossible dates, non-numbers and numbers too wide for their decimal fail; extra
+    decimal places do not, they round (5.025 reads as 5.03 in a decimal(10,2)).
+    """
+    spec = SPECS[spec] if isinstance(spec, str) else spec
+    c = F.col
+    checks = [
+        (name, dtype.simpleString(), c(name).isNotNull() & c(name).try_cast(dtype).isNull())
+        for name, dtype in spec.columns
+        if name in raw.columns
+    ]
+    return _counted(spec, raw.distinct(), checks, "declared_type")
+
+
 def check_campaign_dates(t: Tables) -> DataFrame:
     """Campaigns that end before they start."""
     return (

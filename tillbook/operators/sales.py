@@ -165,6 +165,26 @@ def net_revenue_by_region(t: Tables) -> DataFrame:
     )
 
 
+def net_revenue_by_region_department(t: Tables) -> DataFrame:
+    """Net revenue of completed orders per sales region and product department.
+
+    Lines are summed per (store, product) first; stores and products then join as
+    one row per pair, so neither the web shop nor the best-selling product skews a join.
+    Unknown stores, products or categories drop out.
+    """
+    per_pair = sales_lines(t).groupBy("store_id", "product_id").agg(F.sum("net").alias("net"))
+    stores = distinct_table(t, "stores").select("store_id", "region")
+    products = distinct_table(t, "products").select("product_id", "category_id")
+    categories = distinct_table(t, "categories").select("category_id", "department")
+    return (
+        per_pair.join(stores, "store_id")
+        .join(products, "product_id")
+        .join(categories, "category_id")
+        .groupBy("region", "department")
+        .agg(round_money(F.sum("net")).alias("net_revenue"))
+    )
+
+
 def channel_mix_by_month(t: Tables) -> DataFrame:
     """Each channel's share of a month's completed net revenue."""
     per = sales_lines(t, dated=True).groupBy(month_start("order_date").alias("month"), "channel").agg(
@@ -393,3 +413,9 @@ EMPLOYEE_SALES_RANKING_SQL = (
     f"SELECT employee_id, CAST(orders AS BIGINT) AS orders, {S.money('net')} AS net_revenue, "
     "CAST(row_number() OVER (ORDER BY net DESC, employee_id) AS BIGINT) AS sales_rank FROM e"
 )
+
+NET_REVENUE_BY_REGION_DEPARTMENT_SQL = (
+    f"{S.with_sales()} SELECT st.region, ca.department, {S.money('sum(sl.net)')} AS net_revenue FROM sl "
+    "JOIN st ON sl.store_id = st.store_id JOIN pr ON sl.product_id = pr.product_id "
+    "JOIN ca ON pr.category_id = ca.category_id GROUP BY st.region, ca.department"
+)
