@@ -144,3 +144,22 @@ def test_results_do_not_depend_on_partitioning(t):
     spread = {k: v.repartition(7) for k, v in t.items()}
     for indicator in (sales.net_revenue_by_month, margin.gross_margin_by_department, customers.purchase_frequency_by_segment):
         assert rows(indicator(t)) == rows(indicator(spread))
+
+
+def test_ratio_rounds_half_away_from_zero_for_any_signs(spark):
+    from tillbook.functions.measures import percent, ratio
+
+    df = spark.createDataFrame(
+        [(Decimal("1"), Decimal("8")), (Decimal("-1"), Decimal("8")), (Decimal("1"), Decimal("-8")), (Decimal("-1"), Decimal("-8")),
+         (Decimal("0.049996"), Decimal("10")), (Decimal("5"), Decimal("0"))],
+        "n decimal(38,6), d decimal(38,6)",
+    )
+    got = [(r.r, r.p) for r in df.select(ratio("n", "d").alias("r"), percent("n", "d").alias("p")).collect()]
+    assert got == [
+        (D("0.13"), D("12.50")),
+        (D("-0.13"), D("-12.50")),
+        (D("-0.13"), D("-12.50")),
+        (D("0.13"), D("12.50")),
+        (D("0.00"), D("0.50")),
+        (None, None),
+    ]

@@ -66,15 +66,15 @@ def ratio(num: str | Column, den: str | Column, factor: int = 1, scale: int = 2)
 
     A decimal division in Spark keeps a bounded number of places, and rounding that
     quotient again to cents can move a value sitting just below a half cent. Here the
-    rounded quotient comes from one integral division:
-    ``round(x / d) = (2 * x + d) div (2 * d)`` for ``x >= 0`` and ``d > 0``.
+    rounded quotient comes from one integral division on magnitudes,
+    ``round(|x| / |d|) = (2 * |x| + |d|) div (2 * |d|)``, signed afterwards.
     Null when ``den`` is 0 or null, or ``num`` is null.
     """
     n = col(num).cast("decimal(38,6)")
     d = F.nullif(col(den).cast("decimal(38,6)"), F.lit(0))
     scaled = F.abs(n) * F.lit(2 * factor * 10**scale)
-    q = F.call_function("div", scaled + d, d * F.lit(2))
-    signed = F.when(n < 0, -q).otherwise(q)
+    q = F.call_function("div", scaled + F.abs(d), F.abs(d) * F.lit(2))
+    signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     return (signed.cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal(18,{scale})")
 
 

@@ -20,12 +20,12 @@ def money(expr: str) -> str:
 
 def ratio(num: str, den: str, factor: int = 1, scale: int = 2) -> str:
     n = f"CAST(({num}) * 1000000 AS HUGEINT)"
-    d = f"CAST(({den}) * 1000000 AS HUGEINT)"
+    d = f"abs(CAST(({den}) * 1000000 AS HUGEINT))"
     q = f"((2 * {factor * 10**scale} * abs({n}) + {d}) // (2 * {d}))"
     unit = "0." + "0" * (scale - 1) + "1"
     return (
         f"CAST(CASE WHEN ({den}) IS NULL OR ({den}) = 0 OR ({num}) IS NULL THEN NULL "
-        f"ELSE CAST(CASE WHEN ({num}) < 0 THEN -{q} ELSE {q} END AS DECIMAL(18,0)) * {unit} END "
+        f"ELSE CAST(CASE WHEN (({num}) < 0) <> (({den}) < 0) THEN -{q} ELSE {q} END AS DECIMAL(18,0)) * {unit} END "
         f"AS DECIMAL(18,{scale}))"
     )
 
