@@ -50,7 +50,7 @@ def test_monthly_revenue_with_lines_before_orders(spark, tmp_path):
         o = feeds.table_stream(spark, orders_in, "sales_orders")
         lines = feeds.table_stream(spark, lines_in, "order_lines")
         feeds.wait_for([feeds.completed_sales_lines(o, lines, sales, str(tmp_path / "ck1"))])
-        joined = spark.readStream.schema(spark.read.parquet(sales).schema).parquet(sales)
+        joined = feeds.sales_line_stream(spark, sales)
         feeds.wait_for([feeds.monthly_net_totals(joined, totals, str(tmp_path / "ck2"))])
 
     land(table(spark, "order_lines", lcols, lines_a), lines_in, "a")

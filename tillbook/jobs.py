@@ -386,7 +386,7 @@ def stream_net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     orders = feeds.table_stream(spark, root, "sales_orders", "sales_orders.parquet")
     lines = feeds.table_stream(spark, root, "order_lines", "order_lines.parquet")
     feeds.wait_for([feeds.completed_sales_lines(orders, lines, f"{work}/sales", f"{work}/checkpoint-join")])
-    sales_stream = spark.readStream.schema(spark.read.parquet(f"{work}/sales").schema).parquet(f"{work}/sales")
+    sales_stream = feeds.sales_line_stream(spark, f"{work}/sales")
     feeds.wait_for([feeds.monthly_net_totals(sales_stream, f"{work}/totals", f"{work}/checkpoint-totals")])
     return feeds.monthly_net_revenue(spark, f"{work}/totals")
 

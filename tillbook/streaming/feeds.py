@@ -15,6 +15,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.measures import month_start, net_amount, round_money
@@ -68,7 +69,19 @@ def completed_sales_lines(orders: DataFrame, lines: DataFrame, sink: str, checkp
     """
     done = orders.filter(F.col("status") == "completed").dropDuplicates()
     joined = done.select("order_id", "order_date").join(lines.dropDuplicates(), "order_id")
-    return _start(joined, sink, checkpoint, once)
+    return _start(joined.select(*SALES_LINE_SCHEMA.names), sink, checkpoint, once)
+
+
+# Rows of the joined sales-lines sink written by ``completed_sales_lines``.
+SALES_LINE_SCHEMA = T.StructType(
+    [SPECS["sales_orders"].schema["order_id"], SPECS["sales_orders"].schema["order_date"]]
+    + [f for f in SPECS["order_lines"].schema.fields if f.name != "order_id"]
+)
+
+
+def sales_line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The joined sales lines as they are committed to ``folder``."""
+    return spark.readStream.schema(SALES_LINE_SCHEMA).parquet(folder)
 
 
 def _publish_totals(totals_root: str):
