@@ -9,13 +9,15 @@ partition; the one-percent threshold is then applied against the total line coun
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import month_start
 from tillbook.operators.sales import order_totals, orders_with_status, sales_lines
 
-Tables = dict[str, DataFrame]
+Tables = Mapping[str, DataFrame]
 
 
 def approx_distinct_customers_by_month(t: Tables, relative_sd: float = 0.01) -> DataFrame:

@@ -7,6 +7,8 @@ repeated on every contact row.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tillbook.operators.sales import distinct_lines, orders_with_status
 from tillbook.functions.measures import net_amount
 from tillbook.sources.raw import distinct_table
 
-Tables = dict[str, DataFrame]
+Tables = Mapping[str, DataFrame]
 
 
 def _contacts_per_campaign(t: Tables) -> DataFrame:

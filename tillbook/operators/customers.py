@@ -7,6 +7,7 @@ many orders are combined map-side before any shuffle on the customer key.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Mapping
 from datetime import date
 
 import pandas as pd
@@ -20,7 +21,7 @@ from tillbook.operators.ranking import with_positions
 from tillbook.operators.sales import distinct_lines, orders_with_status
 from tillbook.sources.raw import distinct_table
 
-Tables = dict[str, DataFrame]
+Tables = Mapping[str, DataFrame]
 
 RFM_AS_OF = date(2025, 1, 1)
 

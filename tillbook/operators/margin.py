@@ -8,6 +8,8 @@ table only as one row per product, so a best-selling product never skews a join.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tillbook.operators.ranking import with_positions
 from tillbook.operators.sales import sales_lines
 from tillbook.sources.raw import distinct_table
 
-Tables = dict[str, DataFrame]
+Tables = Mapping[str, DataFrame]
 
 
 def product_sales(t: Tables, statuses=("completed",)) -> DataFrame:

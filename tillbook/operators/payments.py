@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tillbook.functions.measures import month_start, net_amount, percent, ratio,
 from tillbook.operators.sales import distinct_lines, orders_with_status
 from tillbook.sources.raw import distinct_table
 
-Tables = dict[str, DataFrame]
+Tables = Mapping[str, DataFrame]
 
 
 def _order_net(t: Tables) -> DataFrame:

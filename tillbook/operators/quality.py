@@ -10,6 +10,7 @@ Checks count distinct rows: exact repeated rows count once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.model import SPECS, TABLES, Bound, TableSpec
 
-Tables = dict[str, DataFrame]
+Tables = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)

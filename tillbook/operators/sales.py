@@ -9,6 +9,8 @@ dimension, so no join partition ever holds a hot key's lines.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tillbook.functions import sqltext as S
 from tillbook.functions.measures import month_start, net_amount, percent, ratio, round_money
 from tillbook.sources.raw import distinct_table
 
-Tables = dict[str, DataFrame]
+Tables = Mapping[str, DataFrame]
 
 COMPLETED = ("completed",)
 

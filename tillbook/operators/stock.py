@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from tillbook.functions.measures import ratio, round_money
 from tillbook.operators.sales import sales_lines
 from tillbook.sources.raw import distinct_table
 
-Tables = dict[str, DataFrame]
+Tables = Mapping[str, DataFrame]
 
 STOCK_AS_OF = date(2024, 12, 31)
 

@@ -7,6 +7,8 @@ the last one; a group that already has a complete version is skipped unless forc
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -15,7 +17,7 @@ from tillbook.plans.concurrency import in_parallel
 from tillbook.sources.raw import bucket_by_key
 from tillbook.sources.store import VersionedStore
 
-Tables = dict[str, DataFrame]
+Tables = Mapping[str, DataFrame]
 
 GROUPS = {
     "commercial": {
