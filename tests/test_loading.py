@@ -245,3 +245,21 @@ def test_run_sql_sees_every_table(spark, dirty):
     t = raw.read_model(spark, dirty)
     out = publish.run_sql(spark, t, "SELECT count(*) AS n FROM sales_orders JOIN stores USING (store_id)")
     assert out.first().n == t["sales_orders"].join(t["stores"], "store_id").count()
+
+
+def test_load_and_quarantine_match_their_sql(spark, data_dir, tmp_path):
+    from decimal import Decimal
+
+    import duckdb
+
+    folder = os.path.join(data_dir, "sf0.01")
+    con = duckdb.connect()
+    for spec in TABLES:
+        con.execute(f"CREATE VIEW {spec.name} AS SELECT * FROM read_parquet('{folder}/{spec.name}.parquet')")
+    root = str(tmp_path / "curated")
+    got = sorted(tuple(r) for r in load.load_retail_model(spark, folder, root).collect())
+    assert got == sorted(con.execute(load.LOAD_RETAIL_MODEL_SQL).fetchall())
+    version = VersionedStore(spark, root).current()
+    rules = sorted(tuple(r) for r in load.quarantined_rules(spark, version).collect())
+    assert rules == sorted(con.execute(load.QUARANTINE_INVALID_ROWS_SQL).fetchall())
+    assert not any(isinstance(v, Decimal) for r in got for v in r)

@@ -90,3 +90,20 @@ def run_sql(spark: SparkSession, t: Tables, text: str) -> DataFrame:
     for name, df in t.items():
         df.createOrReplaceTempView(name)
     return spark.sql(text)
+
+
+def _indicator_sql(name: str) -> str:
+    for module in (campaigns, customers, margin, refunds, sales, stock):
+        text = getattr(module, f"{name.upper()}_SQL", None)
+        if text:
+            return text
+    raise KeyError(name)
+
+
+# Row counts of every published table, stated through each indicator's own SQL.
+PUBLISH_INDICATORS_SQL = " UNION ALL ".join(
+    f"SELECT '{group}' AS group_name, '{name}' AS indicator, CAST(count(*) AS BIGINT) AS row_count "
+    f"FROM ({_indicator_sql(name)}) x"
+    for group, members in GROUPS.items()
+    for name in members
+)
