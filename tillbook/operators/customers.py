@@ -19,6 +19,7 @@ from tillbook.functions import sqltext as S
 from tillbook.functions.measures import month_start, net_amount, percent, ratio, round_money
 from tillbook.operators.ranking import with_positions
 from tillbook.operators.sales import distinct_lines, orders_with_status
+from tillbook.session import checkpointed
 from tillbook.sources.raw import distinct_table
 
 Tables = Mapping[str, DataFrame]
@@ -179,16 +180,19 @@ def normal_text_udf():
 def customer_name_duplicates(t: Tables) -> DataFrame:
     """Customers registered more than once under different ids, matched on normalised name and city."""
     normal = normal_text_udf()
-    keyed = distinct_table(t, "customers").select(
-        "customer_id",
-        F.concat_ws("|", normal("name"), normal("city")).alias("match_key"),
-    ).filter(F.col("customer_id").isNotNull())
+    # The Python normal form runs once per customer; both uses below read the checkpoint.
+    keyed = checkpointed(
+        distinct_table(t, "customers")
+        .filter(F.col("customer_id").isNotNull())
+        .select("customer_id", F.concat_ws("|", normal("name"), normal("city")).alias("match_key"))
+        .distinct()
+    )
     groups = (
         keyed.groupBy("match_key")
         .agg(F.count_distinct("customer_id").alias("group_size"), F.min("customer_id").alias("first_customer_id"))
         .filter(F.col("group_size") >= 2)
     )
-    return keyed.distinct().join(groups, "match_key").select("customer_id", "match_key", "group_size", "first_customer_id")
+    return keyed.join(groups, "match_key").select("customer_id", "match_key", "group_size", "first_customer_id")
 
 
 PURCHASE_FREQUENCY_BY_SEGMENT_SQL = (
