@@ -22,8 +22,6 @@ Tables = Mapping[str, DataFrame]
 
 COMPLETED = ("completed",)
 
-ORDER_COLUMNS = ("customer_id", "employee_id", "store_id", "order_date", "status", "channel")
-
 
 def orders_with_status(t: Tables, statuses=COMPLETED, dated: bool = False) -> DataFrame:
     """Distinct sales orders whose status is exactly one of ``statuses``."""
