@@ -263,3 +263,19 @@ def test_load_and_quarantine_match_their_sql(spark, data_dir, tmp_path):
     rules = sorted(tuple(r) for r in load.quarantined_rules(spark, version).collect())
     assert rules == sorted(con.execute(load.QUARANTINE_INVALID_ROWS_SQL).fetchall())
     assert not any(isinstance(v, Decimal) for r in got for v in r)
+
+
+def test_only_empty_orders_or_lines_trigger_a_reload(spark, dirty, tmp_path):
+    t = raw.read_model(spark, dirty)
+    quiet = str(tmp_path / "empty-refunds")
+    load.refresh_tables(spark, {**{n: t[n] for n in t}, "refunds": t["refunds"].limit(0)}, quiet)
+    before = VersionedStore(spark, quiet).current()
+    rows = {r.table_name: r.reloaded for r in load.ensure_model_loaded(spark, dirty, quiet).collect()}
+    assert rows == {"sales_orders": False, "order_lines": False}
+    assert VersionedStore(spark, quiet).current() == before
+
+    stale = str(tmp_path / "empty-lines")
+    load.refresh_tables(spark, {**{n: t[n] for n in t}, "order_lines": t["order_lines"].limit(0)}, stale)
+    found = {r.table_name: (r.row_count, r.complete, r.reloaded) for r in load.ensure_model_loaded(spark, dirty, stale).collect()}
+    assert found == {"sales_orders": (9, True, True), "order_lines": (0, False, True)}
+    assert VersionedStore(spark, stale).table("order_lines").count() == 8
