@@ -58,23 +58,28 @@ def publish_indicators(
     if any(g not in GROUPS for g in chosen):
         raise ValueError(f"unknown group {group!r}; use all, commercial or profitability")
     rows = []
+    shared = None
     for g in chosen:
         store = VersionedStore(spark, f"{out_root.rstrip('/')}/{g}")
         version = None if force else store.current()
         if version is None:
-            version = _publish_group(spark, t, store, g)
+            if shared is None:
+                # Orders and lines feed most indicators: de-duplicate and bucket them by
+                # order once for every group published now, so no indicator shuffles them.
+                shared = bucket_by_key(
+                    spark,
+                    t,
+                    VersionedStore(spark, f"{out_root.rstrip('/')}/_prepared").new_version(),
+                    {"sales_orders": ("order_id",), "order_lines": ("order_id",)},
+                )
+            version = _publish_group(shared, store, g)
         for name in GROUPS[g]:
             rows.append((g, name, spark.read.parquet(f"{version}/{name}").count()))
     return spark.createDataFrame(rows, PUBLISHED)
 
 
-def _publish_group(spark: SparkSession, t: Tables, store: VersionedStore, group: str) -> str:
+def _publish_group(shared: Tables, store: VersionedStore, group: str) -> str:
     version = store.new_version()
-    # Orders and lines feed most indicators: de-duplicate and bucket them by order once,
-    # so no indicator shuffles them again to join them.
-    shared = bucket_by_key(
-        spark, t, f"{version}/_prepared", {"sales_orders": ("order_id",), "order_lines": ("order_id",)}
-    )
 
     def publish_one(name: str) -> None:
         # Indicator results are small (one row per month, store, segment...), so one file each.
