@@ -11,9 +11,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.llm.near_copies import keep_one_of_each_group
 from tillbook.llm.packing import pack_sequences
 from tillbook.llm.quality_classifier import keep_likely_good
 from tillbook.llm.quality_rules import keep_good_documents
+from tillbook.llm.repeated_lines import remove_repeated_lines
 from tillbook.session import run_folder
 
 
@@ -25,6 +27,14 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return keep_likely_good(docs)
 
 
+def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return remove_repeated_lines(docs)
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return keep_one_of_each_group(docs)
+
+
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
@@ -32,6 +42,8 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality rules", quality_rules),
     ("quality classifier", quality_classifier),
+    ("line dedup", line_dedup),
+    ("near duplicates", near_duplicates),
     ("packing", packing),
 ]
 
