@@ -33,7 +33,7 @@ from tillbook.session import checkpointed
 RARITY_BITS = 18
 _CHUNKS = 64
 _BUFFER = 1 << 19
-_POST = np.dtype([("token", "<u4"), ("size", "<u4"), ("node", "<i8"), ("sketch", "<u8"), ("place", "<u2")])
+_POST = np.dtype([("token", "<u4"), ("size", "<u4"), ("node", "<i8"), ("even", "<u8"), ("odd", "<u8"), ("place", "<u2")])
 
 
 def _bucket(words: np.ndarray) -> np.ndarray:
@@ -117,13 +117,15 @@ class LineSets:
         reach = self.sizes - (percent * self.sizes + 99) // 100 + 1
         # A word that occurs once in the corpus has nothing to meet.
         chosen = (place < reach[self.line]) & fresh[self.line] & (self.rank > 0)
-        sketches = np.bitwise_xor.reduceat(np.uint64(1) << (self.tokens & np.uint64(63)), self.starts)
+        # Parity of the words that fall on each of 128 bits: sets differ in at least as many words as bits.
+        bits, half = np.uint64(1) << (self.tokens & np.uint64(63)), self.tokens >> np.uint64(6) & np.uint64(1)
+        even, odd = (np.bitwise_xor.reduceat(bits * (half == side), self.starts) for side in (0, 1))
         line = self.line[chosen]
         out = np.empty(len(line), _POST)
         out["token"] = self.tokens[chosen] >> np.uint64(32)
         out["size"] = self.sizes[line]
         out["node"] = nodes[line]
-        out["sketch"] = sketches[line]
+        out["even"], out["odd"] = even[line], odd[line]
         out["place"] = np.minimum(place[chosen], 0xFFFF)
         return out
 
@@ -132,7 +134,7 @@ def meetings(posts: np.ndarray, percent: int) -> np.ndarray:
     """Edges that connect all sets of ``posts`` which share a word and pass the filters."""
     posts = np.unique(posts)  # by token, then size
     token, size, node = (posts[name].copy() for name in ("token", "size", "node"))
-    sketch, place = posts["sketch"].copy(), posts["place"].astype(np.int64)
+    even, odd, place = posts["even"].copy(), posts["odd"].copy(), posts["place"].astype(np.int64)
     group = np.arange(len(posts))
     edges = [np.zeros((0, 2), np.int64)]
     left = np.arange(len(posts))
@@ -148,7 +150,7 @@ def meetings(posts: np.ndarray, percent: int) -> np.ndarray:
         total = size[one].astype(np.int64) + size[two]
         needed = -(-percent * total // (100 + percent))
         after = np.minimum(size[one] - place[one], size[two] - place[two])
-        differ = np.bitwise_count(sketch[one] ^ sketch[two])
+        differ = np.bitwise_count(even[one] ^ even[two]).astype(np.int64) + np.bitwise_count(odd[one] ^ odd[two])
         passed = (after >= needed) & (differ <= total - 2 * needed)
         one, two = one[passed], two[passed]
         if len(one):
