@@ -213,7 +213,7 @@ def near_copy_groups(
             )
 
     sets = docs.select("text").mapInArrow(fetch, "node long, tokens binary").groupBy("node").agg(F.first("tokens").alias("tokens"))
-    links = compare_in_blocks(groups.join(sets, "node"), percent, _links, "a long, b long")
+    links = compare_in_blocks(groups, groups.join(sets, "node"), percent, _links, "a long, b long")
     classes = connected_components(links)
     placed = known.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
     least = placed.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("component_id"))

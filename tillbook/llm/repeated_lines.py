@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
 
 
 class LineSets:
-    """The lines with words of a slice, as sets of word hashes in ascending order of ``ranks``."""
+    """The lines with words of a slice, as sets of word hashes, in ascending order of ``ranks`` if given."""
 
     def __init__(self, part: TextSlice, ranks: np.ndarray | None = None) -> None:
         words = part.word_hashes(lower=True)
@@ -90,14 +91,17 @@ class LineSets:
         self.numbers = self.lines - first_line[self.texts]
         self.words = inside[self.lines]
         line = np.repeat(np.arange(len(self.lines)), self.words)
-        rank = np.zeros(len(words), np.int64) if ranks is None else ranks[_bucket(words)] + 1
-        # Hash bits that the bucket does not use order the words of a bucket.
-        rest = (words >> np.uint64(20 if ranks is None else 17)) & np.uint64((1 << 26) - 1)
-        order = np.lexsort((rest, (line << (RARITY_BITS + 1)) + rank)) if len(words) else np.zeros(0, np.int64)
-        words, line = words[order], line[order]
-        fresh = np.ones(len(words), bool)
-        fresh[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-        self.tokens, self.line, self.rank = words[fresh], line[fresh], rank[order][fresh]
+        fresh = ~pd.Series(words + mix(line.astype(np.uint64))).duplicated().to_numpy()
+        self.tokens, self.line = words[fresh], line[fresh]
+        if ranks is not None:
+            self.rank = ranks[_bucket(self.tokens)] + 1
+            # Hash bits that the bucket does not use order the words of a bucket.
+            within = (self.rank << 26) + (self.tokens >> np.uint64(17) & np.uint64((1 << 26) - 1)).astype(np.int64)
+            if len(self.lines) < 1 << 17:
+                order = np.argsort((self.line << 46) + within)
+            else:
+                order = np.lexsort((within, self.line))
+            self.tokens, self.line, self.rank = self.tokens[order], self.line[order], self.rank[order]
         self.starts = np.flatnonzero(np.append(True, self.line[1:] != self.line[:-1])) if len(self.line) else np.zeros(0, np.int64)
         self.sizes = np.diff(self.starts, append=len(self.line))
 
@@ -132,7 +136,9 @@ class LineSets:
 
 def meetings(posts: np.ndarray, percent: int) -> np.ndarray:
     """Edges that connect all sets of ``posts`` which share a word and pass the filters."""
-    posts = np.unique(posts)  # by token, then size
+    pairs = posts["token"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + posts["node"].astype(np.uint64)
+    posts = posts[~pd.Series(pairs).duplicated().to_numpy()]
+    posts = posts[np.argsort((posts["token"].astype(np.uint64) << np.uint64(32)) + posts["size"])]
     token, size, node = (posts[name].copy() for name in ("token", "size", "node"))
     even, odd, place = posts["even"].copy(), posts["odd"].copy(), posts["place"].astype(np.int64)
     group = np.arange(len(posts))
@@ -250,7 +256,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     tokens = texts.mapInArrow(fetch, "node long, tokens binary").groupBy("node").agg(F.first("tokens").alias("tokens"))
     firsts = lines.groupBy("node").agg(F.min(F.struct("doc_id", "key", "line")).alias("first"))
     matched = compare_in_blocks(
-        groups.join(tokens, "node").join(firsts, "node"), percent, _matches_earlier, "node long"
+        groups, groups.join(tokens, "node").join(firsts, "node"), percent, _matches_earlier, "node long"
     ).distinct()
     marked = firsts.join(matched.withColumn("matched", F.lit(True)), "node", "left")
     return (

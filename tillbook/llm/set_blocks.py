@@ -67,13 +67,13 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def compare_in_blocks(
-    members: DataFrame, percent: int, emit: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str
+    groups: DataFrame, members: DataFrame, percent: int, emit: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Apply ``emit`` to the members of every two blocks of a component and their similarity matrix.
 
-    ``members``: component, node and tokens (64-bit, distinct), and columns that ``emit`` uses.
+    ``groups``: node and component; ``members``: component, node and tokens (64-bit, distinct), and columns that ``emit`` uses.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
     spread = (
         members.join(sizes, "component", "left")
         .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
