@@ -5,7 +5,10 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from tests.fixtures import table
+from tillbook import jobs
 from tillbook.operators.sales import net_revenue_by_month
 from tillbook.streaming import feeds
 
@@ -77,3 +80,12 @@ def test_daily_refunds_with_repeats_and_late_rows(spark, tmp_path):
     feeds.wait_for([feeds.daily_refund_totals(feeds.table_stream(spark, source, "refunds"), totals, ckpt)])
     got = [tuple(r) for r in feeds.daily_refunds(spark, totals).collect()]
     assert got == [(date(2024, 1, 15), 1, Decimal("2.51")), (date(2024, 3, 1), 1, Decimal("10.00"))]
+
+
+@pytest.mark.parametrize("job", ["stream_dedupe_order_lines", "stream_refunds_by_day"])
+def test_jobs_read_tables_stored_as_one_file_or_as_many(spark, data_dir, tmp_path, job):
+    single = f"{data_dir}/sf0.001"
+    for table in ("order_lines", "refunds"):
+        spark.read.parquet(f"{single}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    one, many = (sorted(map(str, getattr(jobs, job)(spark, folder).collect())) for folder in (single, str(tmp_path)))
+    assert one == many and one

@@ -363,28 +363,28 @@ def run_sql(spark: SparkSession, root: str) -> DataFrame:
     return publish.run_sql(spark, _tables(spark, root), ANALYST_SQL)
 
 
-# Streaming: each job streams the stored table file as it lands in the folder and
+# Streaming: each job streams the stored table, one file or a folder of them, and
 # returns the sink's content once the stream has caught up.
 
 
 def stream_dedupe_order_lines(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "stream-lines")
-    lines = feeds.table_stream(spark, root, "order_lines", "order_lines.parquet")
+    lines = feeds.table_stream(spark, table_path(root, "order_lines"), "order_lines")
     feeds.wait_for([feeds.deliver_lines_once(lines, f"{work}/sink", f"{work}/checkpoint")])
     return spark.read.schema(SPECS["order_lines"].schema).parquet(f"{work}/sink")
 
 
 def stream_low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "stream-stock")
-    stock_rows = feeds.table_stream(spark, root, "inventory", "inventory.parquet")
+    stock_rows = feeds.table_stream(spark, table_path(root, "inventory"), "inventory")
     feeds.wait_for([feeds.low_stock_alerts(stock_rows, f"{work}/alerts", f"{work}/checkpoint")])
     return spark.read.parquet(f"{work}/alerts").select("product_id", "store_id", "on_hand", "min_stock")
 
 
 def stream_net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "stream-revenue")
-    orders = feeds.table_stream(spark, root, "sales_orders", "sales_orders.parquet")
-    lines = feeds.table_stream(spark, root, "order_lines", "order_lines.parquet")
+    orders = feeds.table_stream(spark, table_path(root, "sales_orders"), "sales_orders")
+    lines = feeds.table_stream(spark, table_path(root, "order_lines"), "order_lines")
     feeds.wait_for([feeds.completed_sales_lines(orders, lines, f"{work}/sales", f"{work}/checkpoint-join")])
     sales_stream = feeds.sales_line_stream(spark, f"{work}/sales")
     feeds.wait_for([feeds.monthly_net_totals(sales_stream, f"{work}/totals", f"{work}/checkpoint-totals")])
@@ -393,7 +393,7 @@ def stream_net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_refunds_by_day(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "stream-refunds")
-    refund_rows = feeds.table_stream(spark, root, "refunds", "refunds.parquet")
+    refund_rows = feeds.table_stream(spark, table_path(root, "refunds"), "refunds")
     feeds.wait_for([feeds.daily_refund_totals(refund_rows, f"{work}/totals", f"{work}/checkpoint")])
     return feeds.daily_refunds(spark, f"{work}/totals")
 

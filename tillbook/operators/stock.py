@@ -72,7 +72,7 @@ def stock_cover_days(t: Tables, as_of: date = STOCK_AS_OF, days: int = 90) -> Da
         "store_id",
         "on_hand",
         units.alias("units_90d"),
-        F.when(units > 0, ratio(F.lit(days) * F.col("on_hand"), units, scale=1)).alias("cover_days"),
+        F.when(units > 0, ratio(F.lit(days) * F.col("on_hand").cast("bigint"), units, scale=1)).alias("cover_days"),
     )
 
 

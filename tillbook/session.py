@@ -1,14 +1,11 @@
 """Where jobs keep intermediate and published data.
 
 Jobs that cut lineage or write their results use the folder the cluster names in
-``spark.checkpoint.dir``, which every executor can reach. On a cluster, a session
-without the setting is refused; only a single-machine (local mode) session falls back
-to a fresh scratch folder of its own.
+``spark.checkpoint.dir``, which every executor can reach. A session without one is refused.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; name a folder all executors share")
-        # A single-machine session: every task runs here, so a fresh local folder is shared.
-        configured = tempfile.mkdtemp(prefix="tillbook-checkpoint-")
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder all executors share")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

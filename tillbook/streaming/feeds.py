@@ -23,20 +23,18 @@ from tillbook.model import SPECS
 from tillbook.sources.store import VersionedStore
 
 
-def table_stream(
-    spark: SparkSession, folder: str, table: str, file_glob: str | None = None, max_files: int | None = None
-) -> DataFrame:
-    """A stream of the rows of ``table`` from Parquet files arriving in ``folder``.
+def table_stream(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
+    """A stream of the rows of ``table`` from the Parquet files arriving at ``path``.
 
-    ``file_glob`` restricts the files read (for example ``order_lines.parquet`` in a
-    folder holding every table); ``max_files`` bounds the files per micro-batch.
+    ``path`` is the table's own folder, or its file if it is stored as one; ``max_files``
+    bounds the files per micro-batch.
     """
     reader = spark.readStream.schema(SPECS[table].schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # Given as a pattern (of one name), a path may be a file as well as a folder.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}{{{path[-1]}}}")
 
 
 def _start(df: DataFrame, sink: str, checkpoint: str, once: bool) -> StreamingQuery:
