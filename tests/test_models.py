@@ -143,26 +143,25 @@ def test_response_model_separates_planted_responders(spark):
     assert all((r.score > 0.5) == r.responded for r in held_out)
 
 
-def test_recommendations_rank_top_products(spark):
-    # Made-up purchases: customers 1-6 buy products 1-3, customer 7 only product 1.
-    lines, orders, n = [], [], 0
-    for c in range(1, 7):
-        for p in (1, 2, 3):
-            n += 1
-            orders.append((n, c))
-            lines.append((n, n, p))
-    orders.append((99, 7))
-    lines.append((99, 99, 1))
+def test_recommendations_rank_products_not_yet_bought(spark):
+    # Made-up orders: product 1 goes with 2 in four orders, with 3 in three and with the unknown 9 in two.
+    baskets = {1: (1, 2, 3), 2: (1, 2, 3), 3: (1, 2, 3, 9), 4: (1, 2, 9), 5: (1,), 6: (1, 2), 7: (1,)}
+    buyers = {1: 11, 2: 12, 3: 13, 4: 14, 5: 15, 6: 16, 7: 99}
+    lines = [(10 * order + p, order, p) for order, items in baskets.items() for p in items]
     t = model(
         spark,
         {
-            "sales_orders": (("order_id", "customer_id"), orders),
+            "sales_orders": (("order_id", "customer_id"), list(buyers.items())),
             "order_lines": (("line_id", "order_id", "product_id"), lines),
+            "products": (("product_id",), [(1,), (2,), (3,), (4,)]),
+            "customers": (("customer_id",), [(c,) for c in range(11, 17)]),
         },
     )
-    recs = learning.product_recommendations(t, top=3, rank=4).filter("customer_id = 7").orderBy("rank").collect()
-    assert [r.rank for r in recs] == [1, 2, 3]
-    assert {r.product_id for r in recs} == {1, 2, 3}
+    recs = learning.product_recommendations(t).collect()
+    lists = {c: [r.product_id for r in sorted(recs, key=lambda r: r.rank) if r.customer_id == c] for c in (11, 14, 15, 16, 99)}
+    assert lists == {11: [], 14: [3], 15: [2, 3], 16: [3], 99: []}
+    shares = {r.product_id: r.score for r in recs if r.customer_id == 15}
+    assert shares == {2: pytest.approx(5 / 7), 3: pytest.approx(3 / 7)}
 
 
 def test_name_duplicates_ignore_case_blanks_and_accents(spark):

@@ -1,19 +1,19 @@
 """Runnable jobs: each takes a session and the folder holding the raw tables.
 
 Every job reads the twelve tables stored as ``<folder>/<table>.parquet`` and returns a
-DataFrame. Jobs that write (loads, refreshes, publishing, layouts) put their output in
-a new folder under the session's shared checkpoint folder and return what they read
-back from it.
+DataFrame. Jobs that write put their output under the session's shared checkpoint folder
+and return what they read back from it: loads, refreshes and layouts in a new folder,
+streams, publishing and the load check in a lasting one, where the next run finds it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.model import SPECS
+from tillbook.model import REQUIRED_FOR_LOAD, SPECS
 from tillbook.operators import approx, campaigns, customers, learning, margin, payments, quality, refunds, sales, stock
 from tillbook.plans import load, publish
-from tillbook.session import run_folder
+from tillbook.session import run_folder, state_folder
 from tillbook.sources import writers
 from tillbook.sources.raw import load_table as scan_table
 from tillbook.sources.raw import read_model, table_path
@@ -303,13 +303,18 @@ def load_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
-    lines = scan_table(spark, "order_lines", table_path(root, "order_lines"))
-    return quality.apply_defaults(lines, "order_lines")
+    """Order lines with their defaults filled; campaign contacts are filled and written beside them."""
+    folder = run_folder(spark, "defaults")
+    for name in ("order_lines", "campaign_contacts"):
+        spec = SPECS[name]
+        rows = scan_table(spark, spec, table_path(root, name), optional=spec.defaults)
+        quality.apply_defaults(rows, spec).select(spec.column_names).write.parquet(f"{folder}/{name}")
+    return spark.read.schema(SPECS["order_lines"].schema).parquet(f"{folder}/order_lines")
 
 
 def assign_line_ids(spark: SparkSession, root: str) -> DataFrame:
-    lines = _tables(spark, root)["order_lines"].distinct()
-    return writers.assign_ids(lines, "new_line_id", ["line_id"]).select("line_id", "new_line_id")
+    lines = _tables(spark, root)["order_lines"].select("line_id").distinct()
+    return writers.assign_ids(lines, "new_line_id", ["line_id"])
 
 
 def load_retail_model(spark: SparkSession, root: str) -> DataFrame:
@@ -321,7 +326,8 @@ def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ensure_model_loaded(spark: SparkSession, root: str) -> DataFrame:
-    return load.ensure_model_loaded(spark, root, run_folder(spark, "curated"))
+    facts = [table_path(root, name) for name in REQUIRED_FOR_LOAD]
+    return load.ensure_model_loaded(spark, root, state_folder(spark, "curated", *facts))
 
 
 def load_status(spark: SparkSession, root: str) -> DataFrame:
@@ -344,7 +350,8 @@ def write_clustered_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_indicators(spark: SparkSession, root: str) -> DataFrame:
-    return publish.publish_indicators(spark, _tables(spark, root), run_folder(spark, "indicators"))
+    sources = [table_path(root, name) for name in SPECS]
+    return publish.publish_indicators(spark, _tables(spark, root), state_folder(spark, "indicators", *sources))
 
 
 # A typical analyst question, asked in SQL: completed net revenue per year and channel.
@@ -368,21 +375,21 @@ def run_sql(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedupe_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    work = run_folder(spark, "stream-lines")
+    work = state_folder(spark, "stream-lines", table_path(root, "order_lines"))
     lines = feeds.table_stream(spark, table_path(root, "order_lines"), "order_lines")
     feeds.wait_for([feeds.deliver_lines_once(lines, f"{work}/sink", f"{work}/checkpoint")])
     return spark.read.schema(SPECS["order_lines"].schema).parquet(f"{work}/sink")
 
 
 def stream_low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
-    work = run_folder(spark, "stream-stock")
+    work = state_folder(spark, "stream-stock", table_path(root, "inventory"))
     stock_rows = feeds.table_stream(spark, table_path(root, "inventory"), "inventory")
     feeds.wait_for([feeds.low_stock_alerts(stock_rows, f"{work}/alerts", f"{work}/checkpoint")])
     return spark.read.parquet(f"{work}/alerts").select("product_id", "store_id", "on_hand", "min_stock")
 
 
 def stream_net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
-    work = run_folder(spark, "stream-revenue")
+    work = state_folder(spark, "stream-revenue", table_path(root, "sales_orders"), table_path(root, "order_lines"))
     orders = feeds.table_stream(spark, table_path(root, "sales_orders"), "sales_orders")
     lines = feeds.table_stream(spark, table_path(root, "order_lines"), "order_lines")
     feeds.wait_for([feeds.completed_sales_lines(orders, lines, f"{work}/sales", f"{work}/checkpoint-join")])
@@ -392,7 +399,7 @@ def stream_net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_refunds_by_day(spark: SparkSession, root: str) -> DataFrame:
-    work = run_folder(spark, "stream-refunds")
+    work = state_folder(spark, "stream-refunds", table_path(root, "refunds"))
     refund_rows = feeds.table_stream(spark, table_path(root, "refunds"), "refunds")
     feeds.wait_for([feeds.daily_refund_totals(refund_rows, f"{work}/totals", f"{work}/checkpoint")])
     return feeds.daily_refunds(spark, f"{work}/totals")

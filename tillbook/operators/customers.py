@@ -33,12 +33,12 @@ def _net_per_order(t: Tables) -> DataFrame:
 
 def purchase_frequency_by_segment(t: Tables) -> DataFrame:
     """Completed orders per buying customer in each segment, highest first."""
-    orders = orders_with_status(t).select("order_id", "customer_id")
+    orders = orders_with_status(t).groupBy("customer_id").agg(F.count("*").alias("orders"))
     segments = distinct_table(t, "customers").select("customer_id", "segment").distinct()
     return (
         orders.join(segments, "customer_id")
         .groupBy("segment")
-        .agg(F.count_distinct("order_id").alias("completed_orders"), F.count_distinct("customer_id").alias("customers"))
+        .agg(F.sum("orders").alias("completed_orders"), F.count("*").alias("customers"))
         .withColumn("orders_per_customer", ratio("completed_orders", "customers"))
         .orderBy(F.desc_nulls_last("orders_per_customer"), "segment")
     )
@@ -74,6 +74,12 @@ def rfm_measures(t: Tables, as_of: date = RFM_AS_OF) -> DataFrame:
     )
 
 
+def daily_purchases(t: Tables) -> DataFrame:
+    """Completed orders and their exact net value per customer and day."""
+    orders = orders_with_status(t, dated=True).join(_net_per_order(t), "order_id", "left")
+    return orders.groupBy("customer_id", "order_date").agg(F.count("*").alias("orders"), F.sum("net").alias("net"))
+
+
 def _score(position: str, total: str) -> F.Column:
     return (F.lit(5) - F.call_function("div", F.lit(5) * (F.col(position) - 1), F.col(total))).cast("int")
 

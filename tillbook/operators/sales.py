@@ -25,11 +25,10 @@ COMPLETED = ("completed",)
 
 def orders_with_status(t: Tables, statuses=COMPLETED, dated: bool = False) -> DataFrame:
     """Distinct sales orders whose status is exactly one of ``statuses``."""
-    # The filters are pushed below the de-duplication, down to the scan.
-    o = distinct_table(t, "sales_orders", "order_id").filter(F.col("status").isin(*statuses))
+    chosen = F.col("status").isin(*statuses)
     if dated:
-        o = o.filter(F.col("order_date").isNotNull())
-    return o
+        chosen &= F.col("order_date").isNotNull()
+    return distinct_table(t, "sales_orders", "order_id", where=chosen)
 
 
 def distinct_lines(t: Tables) -> DataFrame:

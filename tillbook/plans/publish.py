@@ -75,6 +75,8 @@ def publish_indicators(
             version = _publish_group(shared, store, g)
         for name in GROUPS[g]:
             rows.append((g, name, spark.read.parquet(f"{version}/{name}").count()))
+    if shared is not None:
+        shared.forget()
     return spark.createDataFrame(rows, PUBLISHED)
 
 

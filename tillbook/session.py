@@ -6,9 +6,15 @@ Jobs that cut lineage or write their results use the folder the cluster names in
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _configured(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    configured = _configured(spark)
     if not configured:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder all executors share")
     sc.setCheckpointDir(configured)
@@ -29,6 +35,20 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def state_folder(spark: SparkSession, job: str, *sources: str) -> str:
+    """The folder in which ``job`` keeps what it must find again, in later runs and sessions too.
+
+    It belongs to the tables at the paths ``sources`` and to the time of their oldest file. A
+    table that grows keeps its folder; one that was replaced gets a new one.
+    """
+    known = []
+    for path in sources:
+        files = spark.read.format("binaryFile").load(path).select("modificationTime")
+        known.append(f"{path} {files.agg(F.min('modificationTime').cast('double')).first()[0]}")
+    name = hashlib.sha256("\n".join(known).encode()).hexdigest()[:16]
+    return f"{(_configured(spark) or shared_folder(spark)).rstrip('/')}/{job}-{name}"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, with its lineage cut there."""
     shared_folder(df.sparkSession)

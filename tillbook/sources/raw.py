@@ -7,9 +7,9 @@ twelve tables of a folder as lazy DataFrames keyed by table name.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,12 +43,14 @@ def load_table(
     path: str,
     fmt: str = "parquet",
     raw: bool = False,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Scan one table under its declared schema.
 
     Every stored row is returned unchanged: repeats, nulls and out-of-range values are
     kept. A missing column, or one whose stored type cannot be read as declared, fails
-    instead of yielding nulls; columns outside the model are dropped. With ``raw=True``
+    instead of yielding nulls, unless it is named in ``optional`` and then left out;
+    columns outside the model are dropped. With ``raw=True``
     the file's own columns are returned as stored, for checks that look at values the
     declared types cannot hold.
     """
@@ -64,13 +66,15 @@ def load_table(
     stored = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for name, declared in spec.columns:
+        if name not in stored and name in optional:
+            continue
         if name not in stored:
             problems.append(f"{spec.name}.{name} is missing")
         elif not _readable_as(stored[name], declared):
             problems.append(f"{spec.name}.{name} is stored as {stored[name].simpleString()}, declared {declared.simpleString()}")
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return df.select(*[F.col(n).cast(t).alias(n) if stored[n] != t else F.col(n) for n, t in spec.columns])
+    return df.select(*[F.col(n).cast(t).alias(n) if stored[n] != t else F.col(n) for n, t in spec.columns if n in stored])
 
 
 class ModelTables(Mapping):
@@ -123,7 +127,7 @@ class PreparedTables(Mapping):
     the bucket key between prepared tables need no shuffle.
     """
 
-    def __init__(self, base: Mapping[str, DataFrame], prepared: dict[str, tuple[DataFrame, tuple[str, ...]]]):
+    def __init__(self, base: Mapping[str, DataFrame], prepared: dict[str, tuple[DataFrame, tuple[str, ...], str]]):
         self._base = base
         self._prepared = prepared
 
@@ -136,20 +140,37 @@ class PreparedTables(Mapping):
     def __len__(self) -> int:
         return len(self._base)
 
+    def forget(self) -> None:
+        """Take the prepared copies out of the catalog; their files stay."""
+        for df, _, table_name in self._prepared.values():
+            df.sparkSession.sql(f"DROP TABLE IF EXISTS {table_name}")
+
     def prepared_by(self, name: str) -> tuple[str, ...] | None:
         return self._prepared[name][1] if name in self._prepared else None
 
 
-def distinct_table(t: Mapping[str, DataFrame], name: str, *cluster_by: str) -> DataFrame:
-    """Distinct rows of table ``name``, clustered by ``cluster_by`` when given.
+# Facts whose rows with equal keys are always exact copies, so the key alone tells repeats.
+REPEATED_AS_COPIES = ("sales_orders", "order_lines")
+
+
+def distinct_table(
+    t: Mapping[str, DataFrame], name: str, *cluster_by: str, where: Column | None = None
+) -> DataFrame:
+    """Distinct rows of table ``name`` that satisfy ``where``, clustered by ``cluster_by`` when given.
 
-    A table that ``t`` already holds de-duplicated and bucketed by the same key is
-    used as it is.
+    Orders and order lines are compared by key only. Columns that a job does not use are
+    then neither read nor shuffled. A table that ``t`` already holds de-duplicated and
+    bucketed by the same key is used as it is.
     """
+    rows = t[name] if where is None else t[name].filter(where)
     prepared = t.prepared_by(name) if isinstance(t, PreparedTables) else None
     if prepared is not None and (not cluster_by or tuple(cluster_by) == prepared):
-        return t[name]
-    return distinct_rows(t[name], *cluster_by)
+        return rows
+    if name in REPEATED_AS_COPIES:
+        if cluster_by:
+            rows = rows.repartition(*cluster_by)
+        return rows.dropDuplicates(list(dict.fromkeys([*cluster_by, *SPECS[name].key])))
+    return distinct_rows(rows, *cluster_by)
 
 
 def bucket_by_key(
@@ -170,5 +191,5 @@ def bucket_by_key(
             .option("path", f"{folder.rstrip('/')}/{name}")
             .saveAsTable(table_name)
         )
-        prepared[name] = (spark.table(table_name), tuple(keys))
+        prepared[name] = (spark.table(table_name), tuple(keys), table_name)
     return PreparedTables(t, prepared)

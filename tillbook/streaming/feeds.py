@@ -86,7 +86,7 @@ def _publish_totals(totals_root: str):
     def write(batch: DataFrame, epoch: int) -> None:
         store = VersionedStore(batch.sparkSession, totals_root)
         version = store.new_version()
-        batch.coalesce(1).write.mode("errorifexists").parquet(f"{version}/totals")
+        batch.repartition(1).write.mode("errorifexists").parquet(f"{version}/totals")
         store.mark_complete(version, f"epoch {epoch}")
 
     return write
