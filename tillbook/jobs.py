@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import REQUIRED_FOR_LOAD, SPECS
-from tillbook.operators import approx, campaigns, customers, learning, margin, payments, quality, refunds, sales, stock
+from tillbook.operators import approx, campaigns, customers, learning, margin, payments, quality, refunds, sales, staff, stock
 from tillbook.plans import load, publish
 from tillbook.session import run_folder, state_folder
 from tillbook.sources import writers
@@ -294,6 +294,30 @@ def validate_model(spark: SparkSession, root: str) -> DataFrame:
     return quality.validate_model(_tables(spark, root))
 
 
+# Customers, refunds, stock and staff at a glance
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_lifetime_value(_tables(spark, root))
+
+
+def refund_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return refunds.refund_reconciliation(_tables(spark, root))
+
+
+def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The purchase plan; stock keys that need a recount are written beside it."""
+    t = _tables(spark, root)
+    folder = run_folder(spark, "replenishment")
+    stock.stock_to_recount(t).write.parquet(f"{folder}/recount")
+    stock.replenishment_plan(t).write.parquet(f"{folder}/plan")
+    return spark.read.parquet(f"{folder}/plan")
+
+
+def store_staff_productivity(spark: SparkSession, root: str) -> DataFrame:
+    return staff.store_staff_productivity(_tables(spark, root), spark.read.parquet(table_path(root, "employees")))
+
+
 # Loading and publishing
 
 

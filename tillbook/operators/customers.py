@@ -80,6 +80,31 @@ def daily_purchases(t: Tables) -> DataFrame:
     return orders.groupBy("customer_id", "order_date").agg(F.count("*").alias("orders"), F.sum("net").alias("net"))
 
 
+def customer_lifetime_value(t: Tables, as_of: date = RFM_AS_OF, horizon_years: int = 3) -> DataFrame:
+    """Value of each customer over the next years if they go on buying as they have, highest first.
+
+    The yearly rate divides by at least one year, so a newcomer's first purchases are not
+    blown up. Customer 1 stands for all anonymous buyers and is left out.
+    """
+    per = daily_purchases(t).groupBy("customer_id").agg(
+        F.sum("orders").alias("orders"),
+        F.coalesce(F.sum("net"), F.lit(0)).alias("net"),
+        F.datediff(F.lit(as_of), F.min("order_date")).cast("int").alias("tenure_days"),
+    )
+    known = distinct_table(t, "customers").select("customer_id").distinct().filter("customer_id != 1")
+    days = F.greatest("tenure_days", F.lit(365))
+    none = F.lit(0).cast("decimal(18,2)")
+    valued = known.join(per, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce(round_money("net"), none).alias("net_spend"),
+        "tenure_days",
+        F.coalesce(ratio("orders", days, factor=365), none).alias("orders_per_year"),
+        F.coalesce(ratio("net", days, factor=365 * horizon_years), none).alias("projected_value"),
+    )
+    return with_positions(valued, [F.desc("projected_value"), F.asc("customer_id")], "value_rank")
+
+
 def _score(position: str, total: str) -> F.Column:
     return (F.lit(5) - F.call_function("div", F.lit(5) * (F.col(position) - 1), F.col(total))).cast("int")
 
@@ -268,3 +293,17 @@ REPEAT_PURCHASE_RATE_BY_SEGMENT_SQL = (
     "ON k.customer_id = c.customer_id GROUP BY c.segment) SELECT segment, CAST(buyers AS BIGINT) AS buyers, "
     f"CAST(repeat_buyers AS BIGINT) AS repeat_buyers, {S.percent('repeat_buyers', 'buyers')} AS repeat_rate_pct FROM g"
 )
+
+CUSTOMER_LIFETIME_VALUE_SQL = (
+    f"{S.with_sales(dated=True)}, "
+    "o AS (SELECT customer_id, count(*) AS orders, date_diff('day', min(order_date), DATE '2025-01-01') AS tenure "
+    "FROM so WHERE status = 'completed' AND order_date IS NOT NULL GROUP BY customer_id), "
+    "n AS (SELECT customer_id, sum(net) AS net FROM sl GROUP BY customer_id), "
+    "v AS (SELECT c.customer_id, CAST(coalesce(orders, 0) AS BIGINT) AS orders, "
+    f"{S.money('coalesce(net, 0)')} AS net_spend, CAST(tenure AS INT) AS tenure_days, "
+    f"coalesce({S.ratio('orders', 'greatest(tenure, 365)', factor=365)}, 0) AS orders_per_year, "
+    f"coalesce({S.ratio('net', 'greatest(tenure, 365)', factor=1095)}, 0) AS projected_value "
+    "FROM (SELECT DISTINCT customer_id FROM cu WHERE customer_id <> 1) c "
+    "LEFT JOIN o ON o.customer_id = c.customer_id LEFT JOIN n ON n.customer_id = c.customer_id) "
+    "SELECT *, row_number() OVER (ORDER BY projected_value DESC, customer_id) AS value_rank FROM v"
+)

@@ -56,15 +56,20 @@ def low_stock_detail(t: Tables) -> DataFrame:
     )
 
 
-def stock_cover_days(t: Tables, as_of: date = STOCK_AS_OF, days: int = 90) -> DataFrame:
-    """Days of sales the stock covers per product and store, from the last ``days`` days of completed sales."""
+def _recent_units(t: Tables, as_of: date, days: int) -> DataFrame:
+    """Units sold per product and store in the last ``days`` days."""
     start = as_of - timedelta(days=days - 1)
-    recent = (
+    return (
         sales_lines(t)
         .filter(F.col("order_date").between(F.lit(start), F.lit(as_of)))
         .groupBy("product_id", "store_id")
         .agg(F.sum("quantity").alias("units"))
     )
+
+
+def stock_cover_days(t: Tables, as_of: date = STOCK_AS_OF, days: int = 90) -> DataFrame:
+    """Days of sales the stock covers per product and store, from the last ``days`` days of completed sales."""
+    recent = _recent_units(t, as_of, days)
     stock = distinct_table(t, "inventory").select("product_id", "store_id", "on_hand").distinct()
     units = F.coalesce(F.col("units"), F.lit(0)).cast("bigint")
     return stock.join(recent, ["product_id", "store_id"], "left").select(
@@ -76,6 +81,54 @@ def stock_cover_days(t: Tables, as_of: date = STOCK_AS_OF, days: int = 90) -> Da
     )
 
 
+def stock_to_recount(t: Tables) -> DataFrame:
+    """Stock keys held by rows that contradict each other, with how many there are."""
+    return (
+        distinct_table(t, "inventory").groupBy("product_id", "store_id").agg(F.count("*").alias("versions")).filter("versions > 1")
+    )
+
+
+def replenishment_plan(t: Tables, as_of: date = STOCK_AS_OF, days: int = 90) -> DataFrame:
+    """Units each store must order now to stay above its minimum until the provider delivers.
+
+    Expected sales during delivery follow the last ``days`` days. Stock keys with
+    contradicting rows are not planned (see ``stock_to_recount``), nor are products that are
+    unknown or come from an unknown provider.
+    """
+    keys = ["product_id", "store_id"]
+    stock = (
+        distinct_table(t, "inventory")
+        .groupBy(*keys)
+        .agg(F.count("*").alias("versions"), F.first("on_hand").alias("on_hand"), F.first("min_stock").alias("min_stock"))
+        .filter("versions = 1")
+    )
+    products = distinct_table(t, "products").select("product_id", "provider_id", "unit_cost")
+    providers = distinct_table(t, "providers").select("provider_id", "lead_time_days")
+    supplied = products.join(providers, "provider_id")
+    units = F.coalesce("units", F.lit(0)).cast("bigint")
+    # The need times ``days``, which is a whole number.
+    short = F.lit(days) * (F.coalesce("min_stock", F.lit(0)).cast("bigint") - F.col("on_hand")) + F.greatest(
+        "units_90d", F.lit(0)
+    ) * F.col("lead_time_days")
+    return (
+        stock.join(_recent_units(t, as_of, days), keys, "left")
+        .withColumn("units_90d", units)
+        .join(supplied, "product_id")
+        .withColumn("short", short)
+        .filter("short > 0")
+        .withColumn("order_units", F.call_function("div", F.col("short") + (days - 1), F.lit(days)).cast("bigint"))
+        .select(
+            *keys,
+            "provider_id",
+            "on_hand",
+            "units_90d",
+            "lead_time_days",
+            "order_units",
+            (F.col("order_units") * F.col("unit_cost")).cast("decimal(18,2)").alias("order_cost"),
+        )
+    )
+
+
 def stale_restock_inventory(t: Tables, as_of: date = STOCK_AS_OF, max_age_days: int = 180) -> DataFrame:
     """Stock rows never restocked, restocked more than ``max_age_days`` before ``as_of``, or in the future."""
     cutoff = as_of - timedelta(days=max_age_days)
@@ -154,3 +207,19 @@ INVENTORY_VALUE_BY_STORE_SQL = (
     "FROM iv JOIN pr ON iv.product_id = pr.product_id JOIN st ON iv.store_id = st.store_id "
     "GROUP BY iv.store_id, st.name"
 )
+
+REPLENISHMENT_PLAN_SQL = (
+    f"{S.with_sales()}, "
+    "u AS (SELECT product_id, store_id, sum(quantity) AS units FROM sl "
+    "WHERE order_date BETWEEN DATE '2024-10-03' AND DATE '2024-12-31' GROUP BY ALL), "
+    "k AS (SELECT product_id, store_id, any_value(on_hand) AS on_hand, any_value(min_stock) AS min_stock "
+    "FROM iv GROUP BY ALL HAVING count(*) = 1), "
+    "p AS (SELECT k.product_id, k.store_id, pr.provider_id, k.on_hand, CAST(coalesce(u.units, 0) AS BIGINT) AS units_90d, "
+    "pv.lead_time_days, pr.unit_cost, "
+    "90 * (coalesce(k.min_stock, 0) - k.on_hand) + greatest(coalesce(u.units, 0), 0) * pv.lead_time_days AS short "
+    "FROM k JOIN pr ON pr.product_id = k.product_id JOIN pv ON pv.provider_id = pr.provider_id "
+    "LEFT JOIN u ON u.product_id = k.product_id AND u.store_id = k.store_id) "
+    "SELECT product_id, store_id, provider_id, on_hand, units_90d, lead_time_days, "
+    "CAST((short + 89) // 90 AS BIGINT) AS order_units, "
+    "CAST((short + 89) // 90 * unit_cost AS DECIMAL(18,2)) AS order_cost FROM p WHERE short > 0"
+)
