@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from tillbook.model import TABLES
-from tillbook.operators import campaigns, customers, learning, margin, payments, quality, refunds, sales, stock
+from tillbook.operators import campaigns, customers, learning, margin, payments, quality, refunds, sales, staff, stock
 from tillbook.sources.raw import read_model
 
 MODULES = (sales, margin, refunds, customers, stock, campaigns, payments, quality, learning)
@@ -61,3 +61,11 @@ def test_job_matches_sql(tables, module, job, sql):
 
 def test_every_sql_has_a_job():
     assert all(callable(getattr(m, j, None)) for m, j, _ in CASES)
+
+
+def test_staff_productivity_matches_sql(spark, tables, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    t, con = tables[root]
+    con.execute(f"CREATE OR REPLACE VIEW employees AS SELECT * FROM read_parquet('{root}/employees.parquet')")
+    got = staff.store_staff_productivity(t, spark.read.parquet(f"{root}/employees.parquet"))
+    assert _normal(tuple(r) for r in got.collect()) == _normal(con.execute(staff.STORE_STAFF_PRODUCTIVITY_SQL).fetchall())

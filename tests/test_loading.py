@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import golden, table
-from tillbook.model import TABLES
+from tillbook import jobs
+from tillbook.model import SPECS, TABLES
 from tillbook.plans import load, publish
 from tillbook.sources import raw, writers
 from tillbook.sources.store import VersionedStore
@@ -279,3 +280,25 @@ def test_only_empty_orders_or_lines_trigger_a_reload(spark, dirty, tmp_path):
     found = {r.table_name: (r.row_count, r.complete, r.reloaded) for r in load.ensure_model_loaded(spark, dirty, stale).collect()}
     assert found == {"sales_orders": (9, True, True), "order_lines": (0, False, True)}
     assert VersionedStore(spark, stale).table("order_lines").count() == 8
+
+
+def test_jobs_find_what_earlier_runs_left(spark, dirty):
+    assert [r.reloaded for r in jobs.ensure_model_loaded(spark, dirty).collect()] == [True, True]
+    assert [(r.row_count, r.reloaded) for r in jobs.ensure_model_loaded(spark, dirty).collect()] == [(8, False), (8, False)]
+    # A resumed stream has nothing new to read and keeps what it delivered.
+    first = sorted(jobs.stream_dedupe_order_lines(spark, dirty).collect())
+    assert sorted(jobs.stream_dedupe_order_lines(spark, dirty).collect()) == first and len(first) > 0
+
+
+def test_defaults_are_added_for_missing_columns(spark, dirty, tmp_path):
+    for name, column in (("order_lines", "discount_pct"), ("campaign_contacts", "responded")):
+        spark.read.parquet(f"{dirty}/{name}.parquet").drop(column).write.parquet(f"{tmp_path}/{name}.parquet")
+    filled = jobs.apply_defaults(spark, str(tmp_path))
+    assert filled.columns == SPECS["order_lines"].column_names
+    assert filled.count() > 0 and filled.filter("discount_pct IS NULL OR discount_pct != 0").count() == 0
+
+
+def test_publishing_leaves_no_tables_in_the_catalog(spark, dirty, tmp_path):
+    before = {x.name for x in spark.catalog.listTables()}
+    publish.publish_indicators(spark, raw.read_model(spark, dirty), str(tmp_path), "commercial")
+    assert {x.name for x in spark.catalog.listTables()} == before

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -64,3 +65,12 @@ def test_orders_and_lines_shuffle_once_before_the_join(spark, t):
     physical = text.split("\n\n")[0]
     assert "SortMergeJoin" in physical
     assert physical.count("Exchange") == 2
+
+
+def test_total_reads_only_the_columns_it_needs(t):
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan(sales.net_revenue_total(t)))
+    read = {frozenset(re.findall(r"(\w+):", schema)) for schema in schemas}
+    assert read == {
+        frozenset(["order_id", "status"]),
+        frozenset(["line_id", "order_id", "quantity", "unit_price", "discount_pct"]),
+    }
