@@ -16,11 +16,12 @@ from tillbook.llm.packing import pack_sequences
 from tillbook.llm.quality_classifier import keep_likely_good
 from tillbook.llm.quality_rules import keep_good_documents
 from tillbook.llm.repeated_lines import remove_repeated_lines
+from tillbook.llm.toxic_words import learn_toxic_words
 from tillbook.session import run_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return keep_good_documents(docs)
+    return keep_good_documents(docs, learn_toxic_words(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tillbook.llm.lm_scores import score_texts
 from tillbook.llm.packing import pack_sequences
 from tillbook.llm.quality_classifier import keep_likely_good, score_documents
 from tillbook.llm.subwords import load_encoding
+from tillbook.llm.toxic_words import labels_to_learn_from, learn_toxic_words
 
 SCHEMA = "doc_id long, text string"
 PROSE = "The old house by the river was sold last year. Nobody knows who lives there now, or why they came."
@@ -102,6 +103,20 @@ def test_quality_ledger_and_ablation(spark):
     assert {row.doc_id for row in left.collect()} == {doc for doc, good in kept.items() if good}
 
 
+def test_toxic_words_of_all_languages_are_found_in_held_out_documents(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
+    ledger = quality_rules.quality_ledger(docs, learn_toxic_words(docs, labels))
+    held_out = labels.join(labels_to_learn_from(labels), "doc_id", "left_anti")
+    rows = ledger.join(held_out, "doc_id").join(docs.select("doc_id", "lang"), "doc_id").select("lang", "toxic", "n_insults").collect()
+    found = defaultdict(list)
+    for row in rows:
+        found[row.lang if row.toxic else "clean"].append(row.n_insults >= 2)
+    shares = {kind: sum(hits) / len(hits) for kind, hits in found.items()}
+    assert shares.pop("clean") < 0.01
+    assert len(shares) == 4 and min(shares.values()) > 0.8, shares
+
+
 def test_classifier_agrees_with_held_back_labels(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")

@@ -13,6 +13,7 @@ empty ledger.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tillbook.llm.columns import free_name
 from tillbook.llm.segments import BYTE_VALUES, TextSlice, segment_hashes, shingle_hashes, text_slices
+from tillbook.llm.toxic_words import learn_toxic_words
 
 MEASURES = (
     "n_words",
@@ -130,24 +132,28 @@ def measure_slice(texts: TextSlice, insults: np.ndarray) -> np.ndarray:
     )
 
 
-def count_insults(texts: pa.Array) -> np.ndarray:
-    """Listed insults in each text, as whole words in any case."""
-    return pc.count_substring_regex(pc.fill_null(texts, ""), rf"(?i)\b(?:{'|'.join(INSULTS)})\b").to_numpy(False)
+def count_insults(texts: pa.Array, beginnings: Sequence[str] = ()) -> np.ndarray:
+    """Words in each text that are listed insults or start with one of ``beginnings``, in any case."""
+    letter = r"\pL\pM\pN_"
+    known = rf"(?:{'|'.join(INSULTS)})\b"
+    if beginnings:
+        known += rf"|(?:{'|'.join(beginnings)})[{letter}]*"
+    return pc.count_substring_regex(pc.fill_null(texts, ""), rf"(?i)(?:^|[^{letter}])(?:{known})").to_numpy(False)
 
 
-def measure_texts(texts: pa.Array) -> pa.StructArray:
+def measure_texts(texts: pa.Array, beginnings: Sequence[str] = ()) -> pa.StructArray:
     """The measurements of each text, one struct per row."""
-    insults = count_insults(texts)
+    insults = count_insults(texts, beginnings)
     parts = [measure_slice(part, insults) for part in text_slices(texts)]
     table = np.concatenate(parts, axis=1) if parts else np.zeros((len(MEASURES), 0))
     return pa.StructArray.from_arrays([pa.array(row.astype(np.int64)) for row in table], names=list(MEASURES))
 
 
-def _measures(text: Column) -> Column:
+def _measures(text: Column, toxic_words: Sequence[str]) -> Column:
     kind = StructType([StructField(name, LongType()) for name in MEASURES])
 
     def measured(texts: pa.Array) -> pa.Array:
-        return measure_texts(texts)
+        return measure_texts(texts, toxic_words)
 
     # Not deterministic, to the optimiser: a filter on the result must not run it a second time.
     return F.arrow_udf(measured, kind).asNondeterministic()(text.cast("string"))
@@ -163,9 +169,14 @@ def policy_mask(policy: str = CURRENT_POLICY) -> int:
     return sum(1 << bit for bit, rule in enumerate(RULES) if rule.name in POLICIES[policy])
 
 
-def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, every measurement, and ``failures`` with a bit per failed rule."""
-    measured = docs.select(F.col(id_col).alias("doc_id"), _measures(F.col(text_col)).alias("measures"))
+def quality_ledger(
+    docs: DataFrame, toxic_words: Sequence[str] = (), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row per document: its id, every measurement, and ``failures`` with a bit per failed rule.
+
+    Words that start with one of ``toxic_words`` count as insults, besides those listed.
+    """
+    measured = docs.select(F.col(id_col).alias("doc_id"), _measures(F.col(text_col), toxic_words).alias("measures"))
     return measured.select("doc_id", "measures.*").withColumn("failures", _failures())
 
 
@@ -193,10 +204,12 @@ def rule_ablation(ledger: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
     )
 
 
-def keep_good_documents(docs: DataFrame, policy: str = CURRENT_POLICY, text_col: str = "text") -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, toxic_words: Sequence[str] = (), policy: str = CURRENT_POLICY, text_col: str = "text"
+) -> DataFrame:
     """The rows of ``docs`` that pass ``policy``, all columns unchanged."""
     name = free_name(docs, "ledger")
-    judged = docs.withColumn(name, _measures(F.col(text_col)))
+    judged = docs.withColumn(name, _measures(F.col(text_col), toxic_words))
     passed = judged.withColumn(name, _rejecting(name, policy_mask(policy) | policy_mask("base")))
     return passed.where(~F.col(name)).drop(name)
 
@@ -211,5 +224,6 @@ def _rejecting(measures: str, mask: int) -> Column:
 
 def documents_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measurements and verdict of every document under the current policy."""
-    ledger = quality_ledger(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return with_verdict(ledger)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    toxic_words = learn_toxic_words(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return with_verdict(quality_ledger(docs, toxic_words))
