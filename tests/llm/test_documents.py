@@ -15,7 +15,7 @@ from tillbook.llm.byte_bpe import decode_ids, encode_documents
 from tillbook.llm.fingerprints import fingerprint_documents, likeness, winnow
 from tillbook.llm.lm_scores import score_texts
 from tillbook.llm.packing import pack_sequences
-from tillbook.llm.quality_classifier import keep_likely_good, score_documents
+from tillbook.llm.quality_classifier import keep_likely_good, score_documents, training_sample
 from tillbook.llm.subwords import load_encoding
 from tillbook.llm.toxic_words import labels_to_learn_from, learn_toxic_words
 
@@ -125,6 +125,14 @@ def test_classifier_agrees_with_held_back_labels(spark, data_dir):
     assert keep_likely_good(docs.limit(0)).count() == 0
 
 
+def test_missing_and_copied_texts_are_sampled_like_others(spark):
+    kinds = F.when(F.col("id") % 3 == 0, F.lit(None)).when(F.col("id") % 3 == 1, PROSE).otherwise(F.concat(F.lit(PROSE), "id"))
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), kinds.alias("text"))
+    picked = {row.kind: row["count"] for row in training_sample(docs, 0.1).groupBy((F.col("doc_id") % 3).alias("kind")).count().collect()}
+    assert len(picked) == 3 and all(850 < count < 1150 for count in picked.values()), picked
+    assert 2700 < training_sample(docs.select(F.lit(None).cast("long").alias("doc_id"), F.lit(None).alias("text")), 0.1).count() < 3300
+
+
 def test_licences_need_their_sentences_in_order(spark):
     grant, keep = licences.SENTENCES["mit-grant"], licences.SENTENCES["mit-keep"]
     rows = [(1, f"Intro.\n{grant.replace(' to ', chr(10) + 'to ')}\n\n{keep}"), (2, f"{keep} {grant}"), (3, "RELEASED under the MIT license"), (4, None)]

@@ -176,7 +176,17 @@ def fit_scorer(features: np.ndarray, good: np.ndarray, rounds: int = 150) -> np.
     return np.append(weights, line[-1] - weights @ centre)
 
 
-def train_classifier(docs: DataFrame, text_col: str = "text") -> np.ndarray | None:
+def training_sample(docs: DataFrame, share: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """About ``share`` of the rows, the same ones on a rerun.
+
+    Id and text choose together, so that neither missing texts nor copies of one text are taken all or not at all.
+    Rows without id are told apart by their place in the table.
+    """
+    own = F.coalesce(F.col(id_col).cast("string"), F.rand(11).cast("string"))
+    return docs.where(F.pmod(F.xxhash64(own, F.col(text_col).cast("string")), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
+def train_classifier(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray | None:
     """The scorer's weights for ``docs``, or None where the labellers see one class only."""
     schema = StructType([StructField("code", LongType()), StructField("pick", LongType()), StructField("features", BinaryType())])
 
@@ -194,16 +204,15 @@ def train_classifier(docs: DataFrame, text_col: str = "text") -> np.ndarray | No
                     [pa.array(codes), pa.nulls(len(codes), pa.int64()), pa.array([row.tobytes() for row in rows], pa.binary())], schema.names
                 )
 
-    texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    counted = texts.mapInArrow(lambda batches: votes(batches, 0), schema).groupBy("code").agg(F.sum("pick").alias("n")).collect()
+    texts = lambda rows: rows.select(F.col(text_col).cast("string").alias("text"))
+    counted = texts(docs).mapInArrow(lambda batches: votes(batches, 0), schema).groupBy("code").agg(F.sum("pick").alias("n")).collect()
     if not counted:
         return None
     codes, counts = np.array([(row.code, row.n) for row in counted], np.int64).T
     labels = estimate_labels(codes, counts.astype(float))
     share = min(1.0, TRAINING_DOCUMENTS / counts.sum())
-    # Chosen by content, so that a rerun picks the same documents.
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = chosen.mapInArrow(lambda batches: votes(batches, share), schema).select("code", "features").toArrow()
+    chosen = training_sample(docs, share, id_col, text_col)
+    sample = texts(chosen).mapInArrow(lambda batches: votes(batches, share), schema).select("code", "features").toArrow()
     good = np.array([labels.get(code, 0.5) for code in sample["code"].to_pylist()], np.float32)
     if not len(good) or good.min() > 0.5 or good.max() < 0.5:
         return None
@@ -228,15 +237,15 @@ def quality_score(text: Column, weights: np.ndarray | None) -> Column:
 
 def score_documents(docs: DataFrame, threshold: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, score and ``kept`` of every document, by a classifier trained on ``docs``."""
-    weights = train_classifier(docs, text_col)
+    weights = train_classifier(docs, id_col, text_col)
     scored = docs.select(F.col(id_col).alias("doc_id"), quality_score(F.col(text_col), weights).alias("score"))
     return scored.withColumn("kept", F.col("score") >= threshold)
 
 
-def keep_likely_good(docs: DataFrame, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+def keep_likely_good(docs: DataFrame, threshold: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``, all columns unchanged."""
     name = free_name(docs, "score")
-    scored = docs.withColumn(name, quality_score(F.col(text_col), train_classifier(docs, text_col)))
+    scored = docs.withColumn(name, quality_score(F.col(text_col), train_classifier(docs, id_col, text_col)))
     return scored.where(F.col(name) >= threshold).drop(name)
 
 
