@@ -84,12 +84,19 @@ def test_lines_equal_brute_force(spark):
             if not any(100 * len(words & other) >= 80 * len(words | other) for other in earlier if words):
                 left.append(line)
             earlier.append(words) if words else None
-        if sum(len(line.split()) for line in left) >= 0.2 * len(text.split()):
+        if "".join(left).split() or not text.split():
             expected[doc] = "\n".join(left)
     found = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {row.doc_id: row.text for row in found} == expected
 
 
+def test_own_lines_stay_however_few_they_are(spark):
+    template = "\n".join(f"menu entry {i} of the site {i * i}" for i in range(50))
+    rows = [(1, template), (2, f"{template}\nonly here"), (3, template)]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.text.split("\n")[-1] for row in found} == {1: template.split("\n")[-1], 2: "only here"}
+
+
 def test_line_removal_keeps_odd_rows(spark):
     rows = [(1, None, 1), (2, "", 2), (3, "new words here", 3), (3, "new words here", 3), (4, "new words here", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, key int")

@@ -9,8 +9,8 @@ one, in order of document id and line number, is removed. Equal lines are compar
 Rarity is counted in a fixed number of buckets that words are hashed into. That can misplace
 a word in the order but never loses a match, because all lines use the same order.
 
-Defined results: lines without words are kept and match nothing. A document that keeps less
-than a fifth of its words was a copy of others and is dropped; one that had no words stays.
+Defined results: lines without words are kept and match nothing. A document that keeps none
+of its words only repeated others and is dropped; one that had no words stays.
 Repeated rows are one document, so all stay or go together. Rows with a missing id come
 before all others. A missing text stays missing. An empty table gives an empty result.
 """
@@ -266,10 +266,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
-def remove_repeated_lines(
-    docs: DataFrame, percent: int = 80, least_share: float = 0.2, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """``docs`` with repeated lines taken out of the text, and without documents that were mostly repeats."""
+def remove_repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with repeated lines taken out of the text, and without documents of which no word is left."""
     key, lines, gone = (free_name(docs, name) for name in ("key", "repeated", "words_removed"))
     keyed = docs.withColumn(key, F.xxhash64(F.col(id_col), F.col(text_col)))
     repeats = repeated_lines(
@@ -290,7 +288,7 @@ def remove_repeated_lines(
     return (
         docs.withColumn(key, F.xxhash64(F.col(id_col), text))
         .join(by_document, key, "left")
-        .where(F.col(lines).isNull() | (F.col(gone) <= (1 - least_share) * words))
+        .where(F.col(lines).isNull() | (F.col(gone) < words))
         .withColumn(text_col, F.when(F.col(lines).isNull(), text).otherwise(kept))
         .select(docs.columns)
     )
