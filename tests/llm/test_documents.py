@@ -140,6 +140,35 @@ def test_licences_need_their_sentences_in_order(spark):
     assert sorted((row.doc_id, row.licence, row.kind) for row in found) == [(1, "MIT", "text"), (3, "MIT", "notice")]
 
 
+GNU = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+FSF = "as published by the Free Software Foundation"
+LATER = "of the License, or (at your option) any later version."
+BSD = " ".join(licences.SENTENCES[name] for name in ("bsd-grant", "bsd-source"))
+BINARY = "Redistributions in binary form must reproduce the above copyright notice in the documentation."
+ENDORSE = "may be used to endorse or promote products derived from this software without specific prior written permission."
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        (f"This program {GNU} General Public License {FSF}; either version 2 {LATER}", {("GPL-2.0-or-later", "header")}),
+        (f"Tool {GNU} General Public License version 2 {FSF}.", {("GPL-2.0-only", "header")}),
+        (f"This program {GNU} General Public License {FSF}, either version 3 {LATER}", {("GPL-3.0-or-later", "header")}),
+        (f"This library {GNU} Lesser General Public License {FSF}; either version 2.1 {LATER}", {("LGPL-2.1-or-later", "header")}),
+        (f"This program {GNU} Affero General Public License {FSF}, either version 3 {LATER}", {("AGPL-3.0-or-later", "header")}),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", {("MPL-2.0", "header")}),
+        (licences.SENTENCES["isc-grant"], {("ISC", "text")}),
+        ("Released under the GNU General Public License v2.0 or later", {("GPL-2.0-or-later", "notice")}),
+        (f"{BSD} {BINARY} Neither the name of the University nor the names of its contributors {ENDORSE}", {("BSD-3-Clause", "text")}),
+        (f"{BSD} {BINARY} {licences.SENTENCES['bsd-advertise']} Neither the name of Example {ENDORSE}", {("BSD-4-Clause", "text")}),
+        (f"{BSD} {BINARY}", {("BSD-2-Clause", "text")}),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */", {("GPL-2.0-only", "spdx"), ("MIT", "spdx")}),
+    ],
+)
+def test_common_licences_are_recognised(text, expected):
+    assert set(licences.SentenceRules(licences.SENTENCES, licences.RULES, 60).licences(text)) == expected
+
+
 def test_scores_are_whole_and_equal_for_repeated_rows(spark, ranks):
     rows = [(i, f"{PROSE} Word{i % 7}.") for i in range(60)] + [(5, f"{PROSE} Word5."), (70, None), (None, "x")]
     found = score_texts(spark.createDataFrame(rows, SCHEMA), ranks, frequent_words=5).collect()
