@@ -164,6 +164,22 @@ def test_recommendations_rank_products_not_yet_bought(spark):
     assert shares == {2: pytest.approx(5 / 7), 3: pytest.approx(3 / 7)}
 
 
+def test_recommendations_add_up_all_products_sold_together(spark):
+    # Made-up orders: two hold products 1 to 61, and customer 11 buys the first 51 of them.
+    baskets = {1: range(1, 62), 2: range(1, 62), 3: range(1, 52)}
+    t = model(
+        spark,
+        {
+            "sales_orders": (("order_id", "customer_id"), [(1, 1), (2, 1), (3, 11)]),
+            "order_lines": (("line_id", "order_id", "product_id"), [(100 * o + p, o, p) for o, items in baskets.items() for p in items]),
+            "products": (("product_id",), [(p,) for p in range(1, 62)]),
+            "customers": (("customer_id",), [(11,)]),
+        },
+    )
+    recs = {r.product_id: r.score for r in learning.product_recommendations(t).collect()}
+    assert recs == {p: pytest.approx(51 * 2 / 3) for p in range(52, 62)}
+
+
 def test_name_duplicates_ignore_case_blanks_and_accents(spark):
     # Made-up registrations of one person under three ids, and one other person.
     t = {
