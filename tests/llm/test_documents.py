@@ -80,6 +80,15 @@ def test_winnowing_chooses_the_rightmost_minimum_of_each_window():
         assert places.tolist() == expected and hashes.tolist() == every[expected].tolist()
 
 
+def test_short_texts_that_share_half_are_alike():
+    random_ = random.Random(4)
+    made_up = lambda: bytes(random_.choice(b"abcdefgh ") for _ in range(25))
+    for _ in range(300):
+        half = made_up()
+        one, other = (winnow(np.frombuffer(half + made_up(), np.uint8))[0] for _ in range(2))
+        assert likeness(one, other) > 0
+
+
 def test_fingerprints_of_equal_and_missing_texts(spark):
     rows = {row.doc_id: bytes(row.hashes) for row in fingerprint_documents(spark.createDataFrame([(1, PROSE), (2, PROSE), (3, None)], SCHEMA)).collect()}
     assert rows[1] == rows[2] != rows[3] == b""

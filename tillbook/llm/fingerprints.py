@@ -20,8 +20,8 @@ from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from tillbook.llm.segments import BYTE_VALUES, mix, text_slices
 
-GRAM = 24
-WINDOW = 64
+GRAM = 12
+WINDOW = 12
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 
