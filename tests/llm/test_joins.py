@@ -102,3 +102,13 @@ def test_line_removal_keeps_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, key int")
     assert sorted(map(tuple, remove_repeated_lines(docs).collect()), key=str) == sorted(rows[:4], key=str)
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_a_very_long_word_changes_nothing_for_other_texts(spark):
+    """Equal texts are found in two partitions, one of which also holds a word of 70,000 letters."""
+    text = "some words that two documents have in common"
+    rows = [(1, text), (2, "x" * 70_000), (3, text)]
+    docs = spark.createDataFrame(rows[:2], "doc_id long, text string").coalesce(1)
+    docs = docs.unionByName(spark.createDataFrame(rows[2:], "doc_id long, text string").coalesce(1))
+    assert {row.doc_id: row.component_id for row in near_copy_groups(docs).collect()} == {1: 1, 2: 2, 3: 1}
+    assert {row.doc_id for row in remove_repeated_lines(docs).collect()} == {1, 2}

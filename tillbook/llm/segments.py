@@ -22,6 +22,7 @@ _random = np.random.RandomState(20240229)
 BYTE_VALUES = np.frombuffer(_random.bytes(8 * 256), np.uint64)
 _NEAR = np.frombuffer(_random.bytes(8 << 16), np.uint64) | np.uint64(1)
 _FAR = np.frombuffer(_random.bytes(8 << 16), np.uint64) | np.uint64(1)
+_FAR[0] = 1  # so the first 65,536 symbols hash alike beside shorter and longer segments
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = True
