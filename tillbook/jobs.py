@@ -8,301 +8,141 @@ streams, publishing and the load check in a lasting one, where the next run find
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import REQUIRED_FOR_LOAD, SPECS
 from tillbook.operators import approx, campaigns, customers, learning, margin, payments, quality, refunds, sales, staff, stock
-from tillbook.plans import load, publish
+from tillbook.plans import buyers, load, mart, people, publish
 from tillbook.session import run_folder, state_folder
 from tillbook.sources import writers
 from tillbook.sources.raw import load_table as scan_table
-from tillbook.sources.raw import read_model, table_path
+from tillbook.sources.raw import distinct_table, read_model, table_path
 from tillbook.streaming import feeds
 
+Job = Callable[[SparkSession, str], DataFrame]
 
-def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return read_model(spark, root)
-
-
-# Commercial indicators
-
-
-def net_revenue_total(spark: SparkSession, root: str) -> DataFrame:
-    return sales.net_revenue_total(_tables(spark, root))
-
-
-def net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return sales.net_revenue_by_month(_tables(spark, root))
 
+def _tables(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
+    return read_model(spark, root)
 
-def net_revenue_by_store(spark: SparkSession, root: str) -> DataFrame:
-    return sales.net_revenue_by_store(_tables(spark, root))
 
+def over_tables(operator: Callable[[Mapping[str, DataFrame]], DataFrame]) -> Job:
+    """The job that applies ``operator`` to the tables of a folder."""
 
-def net_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return sales.net_revenue_by_category(_tables(spark, root))
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return operator(_tables(spark, root))
 
+    job.__name__, job.__doc__ = operator.__name__, operator.__doc__
+    return job
 
-def average_ticket_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    return sales.average_ticket_by_channel(_tables(spark, root))
 
+# Commercial indicators
 
-def top_products(spark: SparkSession, root: str) -> DataFrame:
-    return sales.top_products(_tables(spark, root))
+net_revenue_total = over_tables(sales.net_revenue_total)
+net_revenue_by_month = over_tables(sales.net_revenue_by_month)
+net_revenue_by_store = over_tables(sales.net_revenue_by_store)
+net_revenue_by_category = over_tables(sales.net_revenue_by_category)
+average_ticket_by_channel = over_tables(sales.average_ticket_by_channel)
+top_products = over_tables(sales.top_products)
 
 
 # Profitability indicators
 
-
-def gross_margin_by_department(spark: SparkSession, root: str) -> DataFrame:
-    return margin.gross_margin_by_department(_tables(spark, root))
-
-
-def monthly_refund_rate(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.monthly_refund_rate(_tables(spark, root))
-
-
-def net_revenue_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    return sales.net_revenue_by_segment(_tables(spark, root))
-
-
-def purchase_frequency_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    return customers.purchase_frequency_by_segment(_tables(spark, root))
-
-
-def low_stock_by_store(spark: SparkSession, root: str) -> DataFrame:
-    return stock.low_stock_by_store(_tables(spark, root))
-
-
-def campaign_efficiency(spark: SparkSession, root: str) -> DataFrame:
-    return campaigns.campaign_efficiency(_tables(spark, root))
-
-
-def campaign_efficiency_campaign_budget(spark: SparkSession, root: str) -> DataFrame:
-    return campaigns.campaign_efficiency_campaign_budget(_tables(spark, root))
+gross_margin_by_department = over_tables(margin.gross_margin_by_department)
+monthly_refund_rate = over_tables(refunds.monthly_refund_rate)
+net_revenue_by_segment = over_tables(sales.net_revenue_by_segment)
+purchase_frequency_by_segment = over_tables(customers.purchase_frequency_by_segment)
+low_stock_by_store = over_tables(stock.low_stock_by_store)
+campaign_efficiency = over_tables(campaigns.campaign_efficiency)
+campaign_efficiency_campaign_budget = over_tables(campaigns.campaign_efficiency_campaign_budget)
 
 
 # Sales detail
 
-
-def net_revenue_by_store_month(spark: SparkSession, root: str) -> DataFrame:
-    return sales.net_revenue_by_store_month(_tables(spark, root))
-
-
-def net_revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
-    return sales.net_revenue_by_region(_tables(spark, root))
-
-
-def net_revenue_by_region_department(spark: SparkSession, root: str) -> DataFrame:
-    return sales.net_revenue_by_region_department(_tables(spark, root))
-
-
-def channel_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return sales.channel_mix_by_month(_tables(spark, root))
-
-
-def revenue_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return sales.revenue_by_weekday(_tables(spark, root))
-
-
-def cumulative_revenue_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return sales.cumulative_revenue_by_year(_tables(spark, root))
-
-
-def store_month_over_month_growth(spark: SparkSession, root: str) -> DataFrame:
-    return sales.store_month_over_month_growth(_tables(spark, root))
-
-
-def discount_depth_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return sales.discount_depth_by_month(_tables(spark, root))
-
-
-def basket_size_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    return sales.basket_size_by_channel(_tables(spark, root))
-
-
-def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
-    return sales.orders_without_lines(_tables(spark, root))
-
-
-def employee_sales_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return sales.employee_sales_ranking(_tables(spark, root))
+net_revenue_by_store_month = over_tables(sales.net_revenue_by_store_month)
+net_revenue_by_region = over_tables(sales.net_revenue_by_region)
+net_revenue_by_region_department = over_tables(sales.net_revenue_by_region_department)
+channel_mix_by_month = over_tables(sales.channel_mix_by_month)
+revenue_by_weekday = over_tables(sales.revenue_by_weekday)
+cumulative_revenue_by_year = over_tables(sales.cumulative_revenue_by_year)
+store_month_over_month_growth = over_tables(sales.store_month_over_month_growth)
+discount_depth_by_month = over_tables(sales.discount_depth_by_month)
+basket_size_by_channel = over_tables(sales.basket_size_by_channel)
+orders_without_lines = over_tables(sales.orders_without_lines)
+employee_sales_ranking = over_tables(sales.employee_sales_ranking)
 
 
 # Margin and pricing
 
-
-def gross_margin_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return margin.gross_margin_by_category(_tables(spark, root))
-
-
-def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
-    return margin.top_products_per_category(_tables(spark, root))
-
-
-def product_margin_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return margin.product_margin_ranking(_tables(spark, root))
-
-
-def below_cost_sales(spark: SparkSession, root: str) -> DataFrame:
-    return margin.below_cost_sales(_tables(spark, root))
-
-
-def price_deviation_lines(spark: SparkSession, root: str) -> DataFrame:
-    return margin.price_deviation_lines(_tables(spark, root))
-
-
-def provider_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return margin.provider_scorecard(_tables(spark, root))
+gross_margin_by_category = over_tables(margin.gross_margin_by_category)
+top_products_per_category = over_tables(margin.top_products_per_category)
+product_margin_ranking = over_tables(margin.product_margin_ranking)
+below_cost_sales = over_tables(margin.below_cost_sales)
+price_deviation_lines = over_tables(margin.price_deviation_lines)
+provider_scorecard = over_tables(margin.provider_scorecard)
 
 
 # Refunds
 
-
-def refund_reasons_by_department(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.refund_reasons_by_department(_tables(spark, root))
-
-
-def refunds_by_reason_month(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.refunds_by_reason_month(_tables(spark, root))
-
-
-def refund_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.refund_rate_by_category(_tables(spark, root))
-
-
-def refund_rate_by_store(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.refund_rate_by_store(_tables(spark, root))
-
-
-def refund_lag_days(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.refund_lag_days(_tables(spark, root))
+refund_reasons_by_department = over_tables(refunds.refund_reasons_by_department)
+refunds_by_reason_month = over_tables(refunds.refunds_by_reason_month)
+refund_rate_by_category = over_tables(refunds.refund_rate_by_category)
+refund_rate_by_store = over_tables(refunds.refund_rate_by_store)
+refund_lag_days = over_tables(refunds.refund_lag_days)
 
 
 # Customers
 
-
-def customer_value_summary(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_value_summary(_tables(spark, root))
-
-
-def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_rfm_scores(_tables(spark, root))
-
-
-def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return customers.cohort_retention(_tables(spark, root))
-
-
-def new_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return customers.new_customers_by_month(_tables(spark, root))
-
-
-def repeat_purchase_rate_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    return customers.repeat_purchase_rate_by_segment(_tables(spark, root))
-
-
-def customer_name_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_name_duplicates(_tables(spark, root))
+customer_value_summary = over_tables(customers.customer_value_summary)
+customer_rfm_scores = over_tables(customers.customer_rfm_scores)
+cohort_retention = over_tables(customers.cohort_retention)
+new_customers_by_month = over_tables(customers.new_customers_by_month)
+repeat_purchase_rate_by_segment = over_tables(customers.repeat_purchase_rate_by_segment)
+customer_name_duplicates = over_tables(customers.customer_name_duplicates)
 
 
 # Stock
 
-
-def low_stock_detail(spark: SparkSession, root: str) -> DataFrame:
-    return stock.low_stock_detail(_tables(spark, root))
-
-
-def stock_cover_days(spark: SparkSession, root: str) -> DataFrame:
-    return stock.stock_cover_days(_tables(spark, root))
-
-
-def stale_restock_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return stock.stale_restock_inventory(_tables(spark, root))
-
-
-def inventory_value_by_store(spark: SparkSession, root: str) -> DataFrame:
-    return stock.inventory_value_by_store(_tables(spark, root))
+low_stock_detail = over_tables(stock.low_stock_detail)
+stock_cover_days = over_tables(stock.stock_cover_days)
+stale_restock_inventory = over_tables(stock.stale_restock_inventory)
+inventory_value_by_store = over_tables(stock.inventory_value_by_store)
 
 
 # Campaigns
 
-
-def campaign_attributed_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return campaigns.campaign_attributed_revenue(_tables(spark, root))
-
-
-def campaign_response_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    return campaigns.campaign_response_by_segment(_tables(spark, root))
+campaign_attributed_revenue = over_tables(campaigns.campaign_attributed_revenue)
+campaign_response_by_segment = over_tables(campaigns.campaign_response_by_segment)
+campaign_uplift = over_tables(campaigns.campaign_uplift)
 
 
 # Payments and order flow
 
-
-def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return payments.payment_reconciliation(_tables(spark, root))
-
-
-def unpaid_completed_orders(spark: SparkSession, root: str) -> DataFrame:
-    return payments.unpaid_completed_orders(_tables(spark, root))
-
-
-def payment_lag_by_method(spark: SparkSession, root: str) -> DataFrame:
-    return payments.payment_lag_by_method(_tables(spark, root))
-
-
-def payments_by_method_month(spark: SparkSession, root: str) -> DataFrame:
-    return payments.payments_by_method_month(_tables(spark, root))
-
-
-def orders_by_status_month(spark: SparkSession, root: str) -> DataFrame:
-    return payments.orders_by_status_month(_tables(spark, root))
+payment_reconciliation = over_tables(payments.payment_reconciliation)
+unpaid_completed_orders = over_tables(payments.unpaid_completed_orders)
+payment_lag_by_method = over_tables(payments.payment_lag_by_method)
+payments_by_method_month = over_tables(payments.payments_by_method_month)
+orders_by_status_month = over_tables(payments.orders_by_status_month)
 
 
 # Integrity checks
 
-
-def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_not_null(_tables(spark, root))
-
-
-def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_unique_keys(_tables(spark, root))
-
-
-def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_foreign_keys(_tables(spark, root))
-
-
-def check_allowed_values(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_allowed_values(_tables(spark, root))
-
-
-def check_ranges(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_ranges(_tables(spark, root))
-
-
-def check_type_fit(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_type_fit(_tables(spark, root))
-
-
-def check_campaign_dates(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_campaign_dates(_tables(spark, root))
-
-
-def validate_model(spark: SparkSession, root: str) -> DataFrame:
-    return quality.validate_model(_tables(spark, root))
+check_not_null = over_tables(quality.check_not_null)
+check_unique_keys = over_tables(quality.check_unique_keys)
+check_foreign_keys = over_tables(quality.check_foreign_keys)
+check_allowed_values = over_tables(quality.check_allowed_values)
+check_ranges = over_tables(quality.check_ranges)
+check_type_fit = over_tables(quality.check_type_fit)
+check_campaign_dates = over_tables(quality.check_campaign_dates)
+validate_model = over_tables(quality.validate_model)
 
 
 # Customers, refunds, stock and staff at a glance
 
-
-def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_lifetime_value(_tables(spark, root))
-
-
-def refund_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return refunds.refund_reconciliation(_tables(spark, root))
+customer_lifetime_value = over_tables(customers.customer_lifetime_value)
+refund_reconciliation = over_tables(refunds.refund_reconciliation)
 
 
 def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -378,6 +218,33 @@ def publish_indicators(spark: SparkSession, root: str) -> DataFrame:
     return publish.publish_indicators(spark, _tables(spark, root), state_folder(spark, "indicators", *sources))
 
 
+def build_sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    return mart.build_sales_mart(spark, _tables(spark, root), run_folder(spark, "sales-mart"))
+
+
+def active_buyers_by_region(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    sketches = buyers.buyer_sketches(spark, run_folder(spark, "buyers"))
+    buyers.add_buyers(sketches, t["sales_orders"])
+    return buyers.active_buyers_by_region(sketches, t["stores"])
+
+
+def write_orders_for_any_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Orders laid out for look-ups by day, store or customer, with the file each lies in."""
+    path = run_folder(spark, "orders-for-lookups")
+    orders = distinct_table(_tables(spark, root), "sales_orders")
+    schema = writers.write_for_lookups(orders, path, ["order_date", "store_id", "customer_id"])
+    return writers.read_clustered(spark, path, schema).select("order_id", "order_date", "store_id", "customer_id", "file_no")
+
+
+def merge_customer_registrations(spark: SparkSession, root: str) -> DataFrame:
+    return people.merge_customer_registrations(spark, _tables(spark, root), run_folder(spark, "merged-customers"))
+
+
+def erase_inactive_customers(spark: SparkSession, root: str) -> DataFrame:
+    return people.erase_inactive_customers(spark, _tables(spark, root), run_folder(spark, "erased-customers"))
+
+
 # A typical analyst question, asked in SQL: completed net revenue per year and channel.
 ANALYST_SQL = """
 SELECT year(o.order_date) AS year, o.channel,
@@ -431,37 +298,15 @@ def stream_refunds_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 # Approximate aggregates
 
-
-def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_distinct_customers_by_month(_tables(spark, root))
-
-
-def approx_order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_order_total_quantiles(_tables(spark, root))
-
-
-def approx_heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_heavy_hitter_products(_tables(spark, root))
+approx_distinct_customers_by_month = over_tables(approx.approx_distinct_customers_by_month)
+approx_order_total_quantiles = over_tables(approx.approx_order_total_quantiles)
+approx_heavy_hitter_products = over_tables(approx.approx_heavy_hitter_products)
 
 
 # Learning
 
-
-def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
-    return learning.customer_kmeans_segments(_tables(spark, root))
-
-
-def frequently_bought_together(spark: SparkSession, root: str) -> DataFrame:
-    return learning.frequently_bought_together(_tables(spark, root))
-
-
-def campaign_response_model(spark: SparkSession, root: str) -> DataFrame:
-    return learning.campaign_response_model(_tables(spark, root))
-
-
-def monthly_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return learning.monthly_revenue_forecast(_tables(spark, root))
-
-
-def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    return learning.product_recommendations(_tables(spark, root))
+customer_kmeans_segments = over_tables(learning.customer_kmeans_segments)
+frequently_bought_together = over_tables(learning.frequently_bought_together)
+campaign_response_model = over_tables(learning.campaign_response_model)
+monthly_revenue_forecast = over_tables(learning.monthly_revenue_forecast)
+product_recommendations = over_tables(learning.product_recommendations)

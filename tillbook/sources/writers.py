@@ -42,6 +42,54 @@ def read_clustered(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+GRAINS = 64
+
+
+def range_ends(df: DataFrame, columns: Sequence[str], ranges: int) -> dict[str, list]:
+    """For each column the highest values of all but the last of ``ranges`` ranges of its values.
+
+    The ranges hold as even shares of the rows as frequent values allow: these are seen by how
+    many of evenly spaced quantiles they take up, and never divided.
+    """
+    shares = [(i + 0.5) / GRAINS for i in range(GRAINS)]
+    quantiles = df.agg(*[F.percentile_approx(c, shares, 100 * GRAINS).alias(c) for c in columns]).first()
+    return {c: _even_ranges(quantiles[c] or [], ranges) for c in columns}
+
+
+def _even_ranges(quantiles: list, ranges: int) -> list:
+    sizes: dict = {}
+    for value in quantiles:
+        sizes[value] = sizes.get(value, 0) + 1
+    for most in range(1, len(quantiles) + 1):
+        ends, held, last = [], 0, None
+        for value, size in sizes.items():
+            if held and held + size > most:
+                ends.append(last)
+                held = 0
+            held, last = held + size, value
+        if len(ends) < ranges and max(sizes.values()) <= most:
+            return ends
+    return []
+
+
+def write_for_lookups(df: DataFrame, path: str, columns: Sequence[str], files: int = 64, file_col: str = "file_no") -> T.StructType:
+    """Write ``df`` so that looking up one value of any of ``columns`` reads only some of the files.
+
+    Each column's values are cut into equally many ranges, and a file holds the rows of one range of
+    every column. So the statistics of most files exclude a given value, whichever column it is of. A
+    missing value goes with the lowest range. Returns the written schema with the number of the file.
+    """
+    ranges = int(files ** (1 / len(columns)) + 1e-9)
+    cell = F.lit(0)
+    for c, ends in range_ends(df, columns, ranges).items():
+        above = [F.coalesce((F.col(c) > F.lit(end)).cast("int"), F.lit(0)) for end in ends]
+        cell = cell * ranges + sum(above, F.lit(0))
+    out = df.withColumn(file_col, (cell + 1).cast("int"))
+    laid = out.repartition(ranges ** len(columns), file_col).sortWithinPartitions(file_col, *columns)
+    laid.write.mode("errorifexists").partitionBy(file_col).parquet(path)
+    return out.schema
+
+
 class DuplicateUpdateKey(ValueError):
     """An update batch holds one key in two different rows."""
 
