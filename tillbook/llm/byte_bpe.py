@@ -15,7 +15,8 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import BinaryType
 
 from tillbook.llm.subwords import encode_column, load_encoding, piece_encoder, piece_starts
@@ -79,20 +81,41 @@ def stitch(chunks: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarra
     return np.concatenate(out)
 
 
-def _encoded(text: Column, ranks: str) -> Column:
-    def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array([ids.tobytes() for ids in encode_column(texts, ranks)], pa.binary())
+@dataclass(frozen=True)
+class Result:
+    """What is kept of a document's ids: a value for each column, worked out where the ids are."""
 
-    return F.arrow_udf(encoded, BinaryType()).asNondeterministic()(text)
+    columns: pa.Schema
+    of: Callable[[np.ndarray], tuple]
+
+
+IDS = Result(pa.schema({"ids": pa.binary()}), lambda ids: (ids.tobytes(),))
 
 
 def encode_documents(
-    docs: DataFrame, ranks: str, chunk_chars: int = CHUNK_CHARS, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    ranks: str,
+    chunk_chars: int = CHUNK_CHARS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    result: Result = IDS,
 ) -> DataFrame:
-    """doc_id and ids (little-endian 32-bit integers) of every document by the rank file ``ranks``."""
+    """doc_id and ids (little-endian 32-bit integers) of every document by the rank file ``ranks``.
+
+    With another ``result`` the ids themselves stay in the task that made them.
+    """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    short = docs.where(F.length("text") <= chunk_chars).select("doc_id", _encoded(F.col("text"), ranks).alias("ids"))
+    schema = f"doc_id {id_type}, " + ", ".join(f"{c.name} {from_arrow_type(c.type).simpleString()}" for c in result.columns)
+
+    def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = zip(*map(result.of, encode_column(batch.column(1), ranks)))
+            columns = [pa.array(values, column.type) for values, column in zip(found, result.columns)]
+            if columns:
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", *result.columns.names])
+
+    short = docs.where(F.length("text") <= chunk_chars).mapInArrow(encode_whole, schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +156,8 @@ def encode_documents(
             (np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), np.frombuffer(c, np.uint32))
             for a, b, c in zip(ordered.starts, ordered.before, ordered.ids)
         ]
-        return pd.DataFrame({"doc_id": [chunks.doc_id.iloc[0]] * copies, "ids": [stitch(arrays).tobytes()] * copies})
+        values = dict(zip(result.columns.names, result.of(stitch(arrays))))
+        return pd.DataFrame([{"doc_id": chunks.doc_id.iloc[0], **values}] * copies)
 
     chunks = docs.where(F.length("text") > chunk_chars).mapInArrow(
         cut, f"doc_id {id_type}, digest binary, start long, chunk string, last boolean"
@@ -141,7 +165,7 @@ def encode_documents(
     encoded = chunks.repartition("digest", "start").mapInArrow(
         encode, f"doc_id {id_type}, digest binary, start long, starts binary, before binary, ids binary"
     )
-    long = encoded.groupBy("doc_id", "digest").applyInPandas(join, f"doc_id {id_type}, ids binary")
+    long = encoded.groupBy("doc_id", "digest").applyInPandas(join, schema)
     return short.unionByName(long)
 
 
@@ -151,15 +175,16 @@ def _token_bytes(ranks: str) -> list[bytes]:
     return [encoding.decode_single_token_bytes(token) for token in range(encoding.n_vocab)]
 
 
+def joined_bytes(ids: np.ndarray, ranks: str) -> bytes:
+    return b"".join(map(_token_bytes(ranks).__getitem__, ids.tolist()))
+
+
 def decode_ids(ids: Column, ranks: str) -> Column:
     """The raw bytes that encoded ids stand for."""
 
     def decoded(column: pa.Array) -> pa.Array:
-        token = _token_bytes(ranks).__getitem__
-        return pa.array(
-            [None if x is None else b"".join(map(token, np.frombuffer(x, np.uint32).tolist())) for x in column.to_pylist()],
-            pa.binary(),
-        )
+        read = [None if x is None else joined_bytes(np.frombuffer(x, np.uint32), ranks) for x in column.to_pylist()]
+        return pa.array(read, pa.binary())
 
     return F.arrow_udf(decoded, BinaryType()).asNondeterministic()(ids)
 
@@ -167,10 +192,9 @@ def decode_ids(ids: Column, ranks: str) -> Column:
 def documents_encoded(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Number and digest of every document's ids, and the digest of the bytes they decode to."""
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), ranks)
-    return encoded.withColumn("decoded", decode_ids(F.col("ids"), ranks)).select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+
+    def digests(ids: np.ndarray) -> tuple[int, str, str]:
+        return len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(joined_bytes(ids, ranks)).hexdigest()
+
+    columns = pa.schema({"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()})
+    return encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), ranks, result=Result(columns, digests))
