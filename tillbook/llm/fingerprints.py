@@ -12,6 +12,8 @@ and two empty ones are alike in full.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -65,6 +67,14 @@ def winnow(data: np.ndarray, gram: int = GRAM, window: int = WINDOW) -> tuple[np
     return (chosen >> np.uint64(32)).astype(np.uint32), (0xFFFFFFFF - (chosen & np.uint64(0xFFFFFFFF))).astype(np.int64)
 
 
+def winnow_column(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Chosen hashes and positions of each text in turn; a missing one counts as empty."""
+    for part in text_slices(texts):
+        bounds = part.offsets.tolist()
+        for start, end in zip(bounds, bounds[1:]):
+            yield winnow(part.data[start:end])
+
+
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
     """Share of hashes that two fingerprints have in common (Dice's coefficient of the distinct hashes)."""
     one, other = np.unique(one), np.unique(other)
@@ -79,12 +89,9 @@ def fingerprint(text: Column) -> Column:
 
     def winnowed(texts: pa.Array) -> pa.Array:
         hashes, positions = [], []
-        for part in text_slices(texts):
-            bounds = part.offsets.tolist()
-            for start, end in zip(bounds, bounds[1:]):
-                chosen, places = winnow(part.data[start:end])
-                hashes.append(chosen.astype(">u4").tobytes())
-                positions.append(places.tobytes())
+        for chosen, places in winnow_column(texts):
+            hashes.append(chosen.astype(">u4").tobytes())
+            positions.append(places.tobytes())
         return pa.StructArray.from_arrays([pa.array(hashes, pa.binary()), pa.array(positions, pa.binary())], ["hashes", "positions"])
 
     kind = StructType([StructField("hashes", BinaryType()), StructField("positions", BinaryType())])
