@@ -1,10 +1,10 @@
 """Groups of near-copies by the Jaccard similarity of their word shingles, without loss.
 
-The shingles' global order, that of their hashes, is cut into fragments, more of them than
-two similar sets can differ in. So two similar sets agree completely on some fragment:
-documents meet by the digests of their fragments, one task per range of digests. Documents
-that meet, directly or through others, are compared exactly: overlaps are counted fragment
-by fragment and summed for each pair. Equal sets are compared once, however many copies.
+The shingles' global order, that of their hashes, is cut into fragments, so many more than two
+similar sets can differ in that these agree completely on several. Documents meet by the
+digests of their fragments, the most frequent ones left out, one task per range of digests.
+Documents that meet, directly or through others, are compared exactly: overlaps are counted
+fragment by fragment and summed for each pair. Equal sets are compared once, however many copies.
 
 Defined results: documents link when 100 * intersection >= percent * union of their sets. A
 text of fewer words than a shingle has one shingle of all its words; a missing text, or one
@@ -32,6 +32,7 @@ from tillbook.llm.set_blocks import compare_in_blocks, in_filter, member_filter
 from tillbook.session import checkpointed
 
 _BUFFER = 1 << 20
+_SPARED = 0x7FFF
 _PLACE, _EMPTY = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 
 
@@ -52,29 +53,33 @@ def set_node(tokens: np.ndarray) -> np.uint64:
 
 @functools.cache
 def size_classes(percent: int, most: int = 1 << 40) -> tuple[np.ndarray, list[tuple[int, int]]]:
-    """Largest set size of each class, and its number of fragments and how many of them are spare.
+    """Largest set size of each class, and its number of fragments and on how many similar sets agree beyond one.
 
     A set and a similar, larger one are in the same class or in neighbouring ones. In the
-    smaller one's class they differ in fewer tokens than there are fragments.
+    smaller one's class they differ in fewer tokens than there are fragments, by ``spare`` and one.
     """
     tops, fragments = [], []
     low = 1
     while low < most:
         top = low * 100 // percent
         differ = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
-        spare = 1
+        more = spare = 2 + differ // 6
         for _ in range(3):
             count = differ + 1 + spare
             empty = count * exp(-low / count)
-            spare = 1 + ceil(empty + 4 * sqrt(empty))
+            spare = more + ceil(empty + 4 * sqrt(empty))
         tops.append(top)
         fragments.append((differ + 1 + spare if differ else 0, spare))
         low = top + 1
     return np.array(tops), fragments
 
 
-def fragment_digests(tokens: np.ndarray, percent: int) -> np.ndarray:
-    """Digests of a set's fragments, in its own size class and the one below."""
+def fragment_codes(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """A code for each of a set's fragments, in its own size class and the one below.
+
+    The upper 48 bits are a digest of the fragment. The lower ones tell the class, and how many of its
+    fragments the set can do without: a similar set agrees on more of them than that.
+    """
     tops, fragments = size_classes(percent)
     own = int(np.searchsorted(tops, len(tokens)))
     out = []
@@ -86,85 +91,117 @@ def fragment_digests(tokens: np.ndarray, percent: int) -> np.ndarray:
         place = (tokens >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
         salt = mix(np.array([kind + 1], np.uint64))
-        digests = np.add.reduceat(mixed, starts) + place[starts] * _PLACE + salt
-        out.append(mix(digests))
-        if count - len(starts) > spare:
+        digests = mix(np.add.reduceat(mixed, starts) + place[starts] * _PLACE + salt)
+        empty = count - len(starts)
+        if empty > spare:
             # So many empty fragments that similar sets may agree on nothing else.
-            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), place[starts], assume_unique=True)
-            out.append(mix(empty * _PLACE + salt + _EMPTY))
+            empties = np.setdiff1d(np.arange(count, dtype=np.uint64), place[starts], assume_unique=True)
+            digests = np.concatenate([digests, mix(empties * _PLACE + salt + _EMPTY)])
+        spared = min(max(spare - empty, 0), _SPARED)
+        out.append(digests & ~np.uint64(0xFFFF) | np.uint64((kind < own) << 15 | spared))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def _meet(digests: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct digests with their smallest node, and edges from all other nodes of a digest to it."""
-    order = np.lexsort((nodes, digests))
-    digests, nodes = digests[order], nodes[order]
-    starts = np.flatnonzero(np.append(True, digests[1:] != digests[:-1]))
-    least = np.repeat(nodes[starts], np.diff(starts, append=len(nodes)))
-    apart = nodes != least
-    edges = np.unique(np.stack([nodes[apart], least[apart]]), axis=1) if apart.any() else np.zeros((2, 0), np.int64)
-    return digests[starts], nodes[starts], edges[0], edges[1]
+def _dealt(keys: np.ndarray, rows: np.ndarray, parts: int) -> pa.RecordBatch:
+    """``rows`` of 64-bit numbers packed by the part that their key falls in."""
+    to = (mix(keys) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(to, kind="stable")
+    rows = np.ascontiguousarray(rows[order])
+    bounds = np.searchsorted(to[order], np.arange(parts + 1))
+    filled = [part for part in range(parts) if bounds[part] < bounds[part + 1]]
+    packed = [rows[bounds[part] : bounds[part + 1]].tobytes() for part in filled]
+    return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(packed, pa.binary())], names=["part", "rows"])
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], width: int) -> np.ndarray:
+    """All packed rows that reached a task."""
+    rows = [np.frombuffer(row.as_py(), np.uint64).reshape(-1, width) for batch in batches for row in batch.column(1)]
+    return np.concatenate(rows) if rows else np.zeros((0, width), np.uint64)
+
+
+def _group_starts(*keys: np.ndarray) -> np.ndarray:
+    """Where the groups of equal keys begin."""
+    apart = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(np.append(True, apart)) if len(keys[0]) else np.zeros(0, np.int64)
 
 
 def candidate_edges(docs: DataFrame, percent: int, size: int) -> DataFrame:
-    """Edges ``a``-``b`` that connect all sets with an equal fragment; ``docs`` has a text column only."""
+    """Edges ``a``-``b`` that connect all similar sets; ``docs`` has a text column only.
+
+    Similar sets agree on several fragments, so a set needs only its rarest ones to meet them: as many
+    of its most frequent fragments as it can spare are left out. One that has no more fragments in common
+    with others than it can spare meets nobody, whatever passages it shares with them.
+    """
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digests: list[np.ndarray] = []
+        codes: list[np.ndarray] = []
         nodes: list[np.ndarray] = []
+        held = 0
 
         def flush() -> pa.RecordBatch:
-            # What meets in this task already is tied here, and only one node per digest travels.
-            keys, first, a, b = _meet(np.concatenate(digests), np.concatenate(nodes))
-            digests.clear()
+            rows = np.stack([np.concatenate(codes), np.concatenate(nodes)], axis=1)
+            codes.clear()
             nodes.clear()
-            to = (keys % np.uint64(parts)).astype(np.int32)
-            order = np.argsort(to, kind="stable")
-            rows = np.stack([keys[order].view(np.int64), first[order]], axis=1)
-            bounds = np.searchsorted(to[order], np.arange(parts + 1))
-            filled = [part for part in range(parts) if bounds[part] < bounds[part + 1]]
-            posts = [rows[bounds[part] : bounds[part + 1]].tobytes() for part in filled]
-            return pa.RecordBatch.from_arrays(
-                [
-                    pa.array([*filled, int(keys[0] % np.uint64(parts))], pa.int32()),
-                    pa.array([*posts, None], pa.binary()),
-                    pa.array([*[None] * len(posts), np.stack([a, b], axis=1).tobytes()], pa.binary()),
-                ],
-                names=["part", "posts", "edges"],
-            )
+            return _dealt(rows[:, 0] >> np.uint64(16), rows, parts)
 
-        held = 0
+        seen: set[int] = set()
         for batch in batches:
             for tokens in text_sets(batch.column(0), size):
-                if len(tokens):
-                    own = fragment_digests(tokens, percent)
-                    if len(own):
-                        digests.append(own)
-                        nodes.append(np.full(len(own), set_node(tokens).view(np.int64)))
-                        held += len(own)
+                node = set_node(tokens) if len(tokens) else None
+                if node is None or int(node) in seen:
+                    continue
+                seen.add(int(node))
+                codes.append(fragment_codes(tokens, percent))
+                nodes.append(np.full(len(codes[-1]), node))
+                held += len(codes[-1])
                 if held > _BUFFER:
                     yield flush()
+                    seen.clear()
                     held = 0
         if held:
             yield flush()
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        posts = []
-        for batch in batches:
-            for post, edges in zip(batch.column(1), batch.column(2)):
-                if edges.is_valid:
-                    tied = np.frombuffer(edges.as_py(), np.int64).reshape(-1, 2)
-                    yield pa.RecordBatch.from_arrays([pa.array(tied[:, 0]), pa.array(tied[:, 1])], names=["a", "b"])
-                else:
-                    posts.append(np.frombuffer(post.as_py(), np.int64).reshape(-1, 2))
-        if posts:
-            rows = np.concatenate(posts)
-            _, _, a, b = _meet(rows[:, 0], rows[:, 1])
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-
-    posted = docs.mapInArrow(post, "part int, posts binary, edges binary")
-    return posted.repartition("part").mapInArrow(meet, "a long, b long")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Fragments that several sets have, with their number, back to the sets."""
+        code, node = _gathered(batches, 2).T
+        digest = code >> np.uint64(16)
+        order = np.lexsort((node, digest))
+        order = order[_group_starts(digest[order], node[order])]
+        starts = _group_starts(digest[order])
+        sets = np.repeat(np.diff(starts, append=len(order)), np.diff(starts, append=len(order)))
+        shared = order[sets > 1]
+        if len(shared):
+            yield _dealt(node[shared], np.stack([node[shared], code[shared], sets[sets > 1].astype(np.uint64)], axis=1), parts)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of each set's shared fragments the rarest, without those it can spare."""
+        node, code, sets = _gathered(batches, 3).T
+        lower = code & np.uint64(0x8000)
+        order = np.lexsort((code >> np.uint64(16), sets, lower, node))
+        node, code, lower = node[order], code[order], lower[order]
+        starts = _group_starts(node, lower)
+        lengths = np.diff(starts, append=len(node))
+        left = np.repeat(starts + lengths, lengths) - np.arange(len(node))
+        chosen = left > (code & np.uint64(_SPARED)).astype(np.int64)
+        if chosen.any():
+            digest = code[chosen] >> np.uint64(16)
+            yield _dealt(digest, np.stack([digest, node[chosen]], axis=1), parts)
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Edges from all sets of a fragment to its smallest."""
+        digest, node = _gathered(batches, 2).T
+        node = np.ascontiguousarray(node).view(np.int64)
+        order = np.lexsort((node, digest))
+        digest, node = digest[order], node[order]
+        starts = _group_starts(digest)
+        least = np.repeat(node[starts], np.diff(starts, append=len(node)))
+        edges = np.unique(np.stack([node, least])[:, node != least], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(edges[0]), pa.array(edges[1])], names=["a", "b"])
+
+    packed = "part int, rows binary"
+    posted = docs.mapInArrow(post, packed).repartition("part").mapInArrow(count, packed)
+    return posted.repartition("part").mapInArrow(choose, packed).repartition("part").mapInArrow(tie, "a long, b long")
 
 
 def _links(group: pa.RecordBatch, linked: np.ndarray) -> pa.RecordBatch:
