@@ -302,3 +302,15 @@ def test_publishing_leaves_no_tables_in_the_catalog(spark, dirty, tmp_path):
     before = {x.name for x in spark.catalog.listTables()}
     publish.publish_indicators(spark, raw.read_model(spark, dirty), str(tmp_path), "commercial")
     assert {x.name for x in spark.catalog.listTables()} == before
+
+
+def test_csv_columns_are_taken_by_name(spark, tmp_path):
+    folder = tmp_path / "stores.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("city,store_id,note,region,name,opened_on\nAvila,7,x,Centre,Old Town,2020-01-02\n")
+    found = raw.load_table(spark, "stores", str(folder), fmt="csv")
+    assert found.schema.names == list(SPECS["stores"].column_names)
+    assert [tuple(row) for row in found.collect()] == [(7, "Old Town", "Avila", "Centre", date(2020, 1, 2))]
+    (folder / "a.csv").write_text("city,store_id,region,name\nAvila,7,Centre,Old Town\n")
+    with pytest.raises(raw.SchemaMismatch, match="stores.opened_on is missing"):
+        raw.load_table(spark, "stores", str(folder), fmt="csv")

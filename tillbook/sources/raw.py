@@ -59,7 +59,14 @@ def load_table(
         reader = spark.read.option("header", True).option("mode", "FAILFAST")
         if raw:
             return reader.csv(path)
-        return reader.schema(spec.schema).csv(path).select(*spec.column_names)
+        # A schema is applied by position, so it follows the file's own header.
+        header, declared = reader.csv(path).columns, dict(spec.columns)
+        missing = [name for name in spec.column_names if name not in header and name not in optional]
+        if missing:
+            raise SchemaMismatch("; ".join(f"{spec.name}.{name} is missing" for name in missing))
+        stored = T.StructType([T.StructField(name, declared.get(name, T.StringType())) for name in header])
+        rows = reader.schema(stored).option("enforceSchema", False).csv(path)
+        return rows.select(*[name for name in spec.column_names if name in header])
     df = spark.read.format(fmt).load(path)
     if raw:
         return df
