@@ -17,7 +17,7 @@ from tests.test_against_sql import _duck, _normal
 from tillbook import jobs
 from tillbook.model import SPECS
 from tillbook.operators import sales
-from tillbook.plans import buyers, history, mart, people, reload
+from tillbook.plans import buyers, history, mart, people, reload, roster
 from tillbook.sources.keys import key_map, number_new_keys
 from tillbook.sources.parts import PartedTable, month_part
 from tillbook.sources.raw import read_model
@@ -37,13 +37,16 @@ def rows(df) -> list[str]:
     [
         (jobs.build_sales_mart, mart.BUILD_SALES_MART_SQL),
         (jobs.erase_inactive_customers, people.ERASE_INACTIVE_CUSTOMERS_SQL),
+        (jobs.load_staff_roster, roster.LOAD_STAFF_ROSTER_SQL),
         (lambda spark, root: history.versions(history.order_updates(read_model(spark, root))), history.BUILD_ORDER_HISTORY_SQL),
     ],
-    ids=["sales_mart", "erased_customers", "order_history"],
+    ids=["sales_mart", "erased_customers", "staff_roster", "order_history"],
 )
 def test_job_matches_sql(spark, data_dir, job, sql):
     root = os.path.join(data_dir, "sf0.01")
-    assert _normal(map(tuple, job(spark, root).collect())) == _normal(_duck(root).execute(sql).fetchall())
+    tables = _duck(root)
+    tables.execute(f"CREATE VIEW employees AS SELECT * FROM read_parquet('{root}/employees.parquet')")
+    assert _normal(map(tuple, job(spark, root).collect())) == _normal(tables.execute(sql).fetchall())
 
 
 # Parts

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import REQUIRED_FOR_LOAD, SPECS
 from tillbook.operators import approx, campaigns, customers, learning, margin, payments, quality, refunds, sales, staff, stock
-from tillbook.plans import buyers, load, mart, people, publish
+from tillbook.plans import buyers, load, mart, people, publish, roster
 from tillbook.session import run_folder, state_folder
 from tillbook.sources import writers
 from tillbook.sources.raw import load_table as scan_table
@@ -109,6 +109,7 @@ low_stock_detail = over_tables(stock.low_stock_detail)
 stock_cover_days = over_tables(stock.stock_cover_days)
 stale_restock_inventory = over_tables(stock.stale_restock_inventory)
 inventory_value_by_store = over_tables(stock.inventory_value_by_store)
+stock_transfer_plan = over_tables(stock.stock_transfer_plan)
 
 
 # Campaigns
@@ -222,6 +223,11 @@ def build_sales_mart(spark: SparkSession, root: str) -> DataFrame:
     return mart.build_sales_mart(spark, _tables(spark, root), run_folder(spark, "sales-mart"))
 
 
+def load_staff_roster(spark: SparkSession, root: str) -> DataFrame:
+    employees = spark.read.parquet(table_path(root, "employees"))
+    return roster.load_staff_roster(spark, _tables(spark, root), employees, run_folder(spark, "roster"))
+
+
 def active_buyers_by_region(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     sketches = buyers.buyer_sketches(spark, run_folder(spark, "buyers"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import sqltext as S
@@ -171,6 +171,35 @@ def inventory_value_by_store(t: Tables) -> DataFrame:
     )
 
 
+def stock_transfer_plan(t: Tables) -> DataFrame:
+    """Units to move between stores, so that what one can spare fills what another misses.
+
+    A product's missing and spare units are lined up, the stores with most first, and unit k of one
+    side goes to unit k of the other. So each store holds a range of units, and two stores trade the
+    overlap of theirs. Stock keys with several different rows are left out.
+    """
+    keys = ["product_id", "store_id"]
+    stock = distinct_table(t, "inventory")
+    single = stock.groupBy(*keys).agg(F.count("*").alias("rows"), F.first("on_hand").alias("on_hand"), F.first("min_stock").alias("min_stock"))
+    units = single.where("rows = 1").select(*keys, (F.col("on_hand").cast("bigint") - F.col("min_stock")).alias("over"))
+    # Both sides of a product stand in one row order, each with a running sum of its own.
+    line = Window.partitionBy("product_id", "spare").orderBy(F.desc("units"), "store_id")
+    ranges = (
+        units.where("over != 0")
+        .select(*keys, (F.col("over") > 0).alias("spare"), F.abs("over").alias("units"))
+        .withColumn("end", F.sum("units").over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("start", F.col("end") - F.col("units"))
+    )
+    giving = ranges.where("spare").select("product_id", F.col("store_id").alias("from_store_id"), "start", "end")
+    taking = ranges.where("NOT spare").select("product_id", F.col("store_id").alias("to_store_id"), F.col("start").alias("low"), F.col("end").alias("high"))
+    return (
+        giving.join(taking, "product_id")
+        .withColumn("units", F.least("end", "high") - F.greatest("start", "low"))
+        .where("units > 0")
+        .select("product_id", "from_store_id", "to_store_id", "units")
+    )
+
+
 LOW_STOCK_BY_STORE_SQL = (
     f"WITH {S.DISTINCT_TABLES} SELECT st.name AS store, CAST(count(*) AS BIGINT) AS low_stock_products "
     "FROM iv JOIN st ON iv.store_id = st.store_id WHERE iv.on_hand < iv.min_stock GROUP BY st.name "
@@ -223,3 +252,14 @@ REPLENISHMENT_PLAN_SQL = (
     "CAST((short + 89) // 90 AS BIGINT) AS order_units, "
     "CAST((short + 89) // 90 * unit_cost AS DECIMAL(18,2)) AS order_cost FROM p WHERE short > 0"
 )
+
+# Unit by unit: the k-th spare unit of a product goes to its k-th missing one.
+STOCK_TRANSFER_PLAN_SQL = """
+WITH i AS (SELECT product_id, store_id, any_value(on_hand) - any_value(min_stock) AS over
+           FROM (SELECT DISTINCT * FROM inventory) GROUP BY ALL HAVING count(*) = 1 AND count(min_stock) = 1),
+u AS (SELECT product_id, store_id, over > 0 AS spare, unnest(range(abs(over))) AS unit, abs(over) AS units FROM i),
+k AS (SELECT product_id, store_id, spare,
+             row_number() OVER (PARTITION BY product_id, spare ORDER BY units DESC, store_id, unit) AS place FROM u)
+SELECT a.product_id, a.store_id AS from_store_id, b.store_id AS to_store_id, count(*) AS units
+FROM k a JOIN k b ON a.product_id = b.product_id AND a.place = b.place AND a.spare AND NOT b.spare GROUP BY ALL
+"""
