@@ -15,6 +15,7 @@ def test_captures_are_judged_by_the_entries_active_when_fetched(spark):
             ("bad", "example.com", "remove", day(10)),
             ("ads", "Shop.example.com/Offers", "add", day(1)),
             ("bad", None, "add", day(1)),
+            ("all", "whole.org/", "add", day(1)),
         ],
         "list_name string, pattern string, action string, changed_at timestamp",
     )
@@ -26,8 +27,11 @@ def test_captures_are_judged_by_the_entries_active_when_fetched(spark):
         (5, None, day(6)),
         (6, "http://example.com/", None),
         (6, "http://example.com/", None),
+        (7, "http://shop.example.com/offers?page=2", day(2)),
+        (8, "http://shop.example.com/offers-archive", day(2)),
+        (9, "http://whole.org/any/page", day(2)),
     ]
     captures = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp")
     found = sorted((row.page_id, row.blocked_by) for row in judge_captures(captures, entries).collect())
-    assert found == [(1, ["ads"]), (2, ["bad"]), (3, []), (4, []), (5, []), (6, []), (6, [])]
+    assert found == [(1, ["ads"]), (2, ["bad"]), (3, []), (4, []), (5, []), (6, []), (6, []), (7, ["ads"]), (8, []), (9, ["all"])]
     assert judge_captures(captures, entries.limit(0)).where("kept").count() == len(rows)

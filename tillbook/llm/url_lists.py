@@ -61,7 +61,8 @@ def list_intervals(entries: DataFrame) -> DataFrame:
         .select(
             "list_name",
             F.substring_index("entry", "/", 1).alias("domain"),
-            F.when(F.contains("entry", F.lit("/")), F.regexp_extract("entry", "(/.*)$", 1)).otherwise("/").alias("prefix"),
+            # Ends in a slash, so that it covers whole parts of a path only.
+            F.concat(F.regexp_extract("entry", "(/.*[^/])/*$", 1), F.lit("/")).alias("prefix"),
             F.col("changed_at").alias("valid_from"),
             "valid_to",
         )
@@ -82,7 +83,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(F.flatten(F.collect_list("intervals")).alias("intervals"))
     )
-    path = F.lower(url_path(F.col("url")))
+    path = F.concat(F.lower(url_path(F.col("url"))), F.lit("/"))
     active = F.filter(
         "intervals",
         lambda entry: (entry.valid_from <= F.col("fetched_at"))
