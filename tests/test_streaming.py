@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
+import duckdb
 import pytest
 
-from tests.fixtures import table
+from tests.fixtures import model, table
 from tillbook import jobs
+from tillbook.model import TABLES
 from tillbook.operators.sales import net_revenue_by_month
-from tillbook.streaming import feeds
+from tillbook.streaming import feeds, intake
 
 
 def land(df, folder, name):
@@ -89,3 +91,46 @@ def test_jobs_read_tables_stored_as_one_file_or_as_many(spark, data_dir, tmp_pat
         spark.read.parquet(f"{single}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
     one, many = (sorted(map(str, getattr(jobs, job)(spark, folder).collect())) for folder in (single, str(tmp_path)))
     assert one == many and one
+
+
+def test_sales_wait_for_their_order_across_restarts(spark, tmp_path):
+    # Made-up rows: line 2 breaks a rule itself, order 3 has an unknown customer and order 4 never comes.
+    lines = ("line_id", "order_id", "quantity", "discount_pct", "product_id")
+    deliveries = [
+        {
+            "order_lines": (lines, [(1, 1, 1, None, 1), (1, 1, 1, None, 1), (2, 1, 0, "0", 1), (3, 3, 1, "0", 1), (4, 4, 1, "0", 1)]),
+            "payments": (("payment_id", "order_id"), [(1, 2)]),
+            "refunds": (("refund_id", "order_id", "product_id"), [(1, 1, 1), (2, 1, 77)]),
+            "sales_orders": (("order_id", "customer_id"), [(2, 1)]),
+        },
+        {
+            "sales_orders": (("order_id", "customer_id"), [(1, 1), (3, 99), (2, 1)]),
+            "order_lines": (lines, [(5, 2, 1, "0", 1), (1, 1, 1, None, 1)]),
+        },
+    ]
+    parents = intake.accepted_parents(model(spark, {}))
+    seen = []
+    for delivery in deliveries:
+        for name, (columns, rows) in delivery.items():
+            land(table(spark, name, columns, rows), str(tmp_path / name), "")
+        streams = {name: feeds.table_stream(spark, str(tmp_path / name), name) for name in deliveries[0]}
+        feeds.wait_for(intake.start_checks(streams, parents, str(tmp_path / "out")))
+        feeds.wait_for(intake.start_settling(spark, str(tmp_path / "out")))
+        seen.append({row[0]: tuple(row)[1:] for row in intake.intake_counts(spark, str(tmp_path / "out")).collect()})
+    assert seen == [
+        {"sales_orders": (1, 0, 0), "order_lines": (0, 3, 1), "payments": (1, 0, 0), "refunds": (0, 1, 1)},
+        {"sales_orders": (2, 0, 1), "order_lines": (2, 1, 2), "payments": (1, 0, 0), "refunds": (1, 0, 1)},
+    ]
+    loaded = intake.loaded_rows(spark, str(tmp_path / "out"), "order_lines").collect()
+    assert sorted((row.line_id, row.discount_pct) for row in loaded) == [(1, Decimal("0.00")), (5, Decimal("0.00"))]
+    rejected = intake.rejected_rows(spark, str(tmp_path / "out"), "order_lines").collect()
+    assert {row.line_id: row.rules for row in rejected} == {2: ["range:quantity"], 3: ["references:order_id->sales_orders"]}
+
+
+def test_continuous_load_ends_like_the_whole_load(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    con = duckdb.connect()
+    for spec in TABLES:
+        con.execute(f"CREATE VIEW {spec.name} AS SELECT * FROM read_parquet('{root}/{spec.name}.parquet')")
+    want = con.execute(intake.STREAM_LOAD_SALES_SQL).fetchall()
+    assert sorted(map(tuple, jobs.stream_load_sales(spark, root).collect())) == sorted(want)

@@ -19,7 +19,7 @@ from tillbook.session import run_folder, state_folder
 from tillbook.sources import writers
 from tillbook.sources.raw import load_table as scan_table
 from tillbook.sources.raw import distinct_table, read_model, table_path
-from tillbook.streaming import feeds
+from tillbook.streaming import feeds, intake
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -302,6 +302,16 @@ def stream_refunds_by_day(spark: SparkSession, root: str) -> DataFrame:
     return feeds.daily_refunds(spark, f"{work}/totals")
 
 
+def stream_load_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Load the four sales tables as they arrive; lines, payments and refunds wait for their order."""
+    streamed = (intake.ORDERS, *intake.FOLLOWERS)
+    work = state_folder(spark, "stream-load", *(table_path(root, table) for table in streamed))
+    streams = {table: feeds.table_stream(spark, table_path(root, table), table) for table in streamed}
+    feeds.wait_for(intake.start_checks(streams, intake.accepted_parents(_tables(spark, root)), work))
+    feeds.wait_for(intake.start_settling(spark, work))
+    return intake.intake_counts(spark, work)
+
+
 # Approximate aggregates
 
 approx_distinct_customers_by_month = over_tables(approx.approx_distinct_customers_by_month)

@@ -37,10 +37,11 @@ def table_stream(spark: SparkSession, path: str, table: str, max_files: int | No
     return reader.parquet(f"{path[:-1]}{{{path[-1]}}}")
 
 
-def _start(df: DataFrame, sink: str, checkpoint: str, once: bool) -> StreamingQuery:
+def start_delivery(df: DataFrame, sink: str, checkpoint: str, once: bool, *folders: str) -> StreamingQuery:
+    """Append the rows of ``df`` to ``sink``, each batch once, in one folder per value of the columns ``folders``."""
     writer = df.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    return writer.outputMode("append").start()
+    return writer.partitionBy(*folders).outputMode("append").start()
 
 
 def deliver_lines_once(lines: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -50,13 +51,13 @@ def deliver_lines_once(lines: DataFrame, sink: str, checkpoint: str, once: bool
     micro-batch in its own log, so the sink never holds a line twice, also across
     restarts.
     """
-    return _start(lines.dropDuplicates(["line_id"]), sink, checkpoint, once)
+    return start_delivery(lines.dropDuplicates(["line_id"]), sink, checkpoint, once)
 
 
 def low_stock_alerts(inventory: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """One alert per distinct stock row strictly below its minimum, raised when the row arrives."""
     low = inventory.filter(F.col("on_hand") < F.col("min_stock")).select("product_id", "store_id", "on_hand", "min_stock")
-    return _start(low.dropDuplicates(), sink, checkpoint, once)
+    return start_delivery(low.dropDuplicates(), sink, checkpoint, once)
 
 
 def completed_sales_lines(orders: DataFrame, lines: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -67,7 +68,7 @@ def completed_sales_lines(orders: DataFrame, lines: DataFrame, sink: str, checkp
     """
     done = orders.filter(F.col("status") == "completed").dropDuplicates()
     joined = done.select("order_id", "order_date").join(lines.dropDuplicates(), "order_id")
-    return _start(joined.select(*SALES_LINE_SCHEMA.names), sink, checkpoint, once)
+    return start_delivery(joined.select(*SALES_LINE_SCHEMA.names), sink, checkpoint, once)
 
 
 # Rows of the joined sales-lines sink written by ``completed_sales_lines``.
