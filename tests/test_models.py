@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.fixtures import model, table
 from tillbook.operators import approx, customers, learning
 from tillbook.operators.sales import order_totals
+from tillbook.operators.suggestions import best_suggestions
 from tillbook.sources.raw import read_model
 
 
@@ -180,6 +181,35 @@ def test_recommendations_add_up_all_products_sold_together(spark):
     assert recs == {p: pytest.approx(51 * 2 / 3) for p in range(52, 62)}
 
 
+def test_suggestions_in_many_blocks_equal_a_plain_sum(spark):
+    # Made-up purchases and pairs; with small blocks each task meets the pairs in several.
+    random = np.random.RandomState(4)
+    bought = {(int(c), int(p)) for c, p in random.randint(0, 40, (300, 2))}
+    related = {(int(p), int(q)): int(n) / 8 for p, q, n in random.randint(1, 40, (900, 3)) if p != q}
+    sums = {}
+    for customer, product in bought:
+        for (one, other), share in related.items():
+            if one == product and (customer, other) not in bought:
+                sums.setdefault(customer, {}).setdefault(other, []).append(share)
+    want = {
+        (customer, rank): (product, sum(found[product]))
+        for customer, found in sums.items()
+        for rank, product in enumerate(sorted(found, key=lambda p: (-sum(found[p]), p))[:5], 1)
+    }
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, "7")
+    rows = best_suggestions(
+        spark.createDataFrame(list(bought), "customer_id long, product_id long"),
+        spark.createDataFrame([(*pair, share) for pair, share in related.items()], "product_id long, to long, share double"),
+        top=5,
+        block_pairs=50,
+    )
+    found = rows.collect()
+    spark.conf.set(batch_rows, usual)
+    assert {(r.customer_id, r["rank"]): (r.product_id, r.score) for r in found} == want
+
+
 def test_name_duplicates_ignore_case_blanks_and_accents(spark):
     # Made-up registrations of one person under three ids, and one other person.
     t = {
