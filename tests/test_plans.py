@@ -47,6 +47,17 @@ def test_no_python_or_pairing_operators(t, indicator):
         assert banned not in text
 
 
+COPIES_SORTED = [
+    sales.net_revenue_total,
+]
+
+
+@pytest.mark.parametrize("indicator", COPIES_SORTED, ids=[f.__name__ for f in COPIES_SORTED])
+def test_copies_of_lines_are_not_held_in_hash_tables(t, indicator):
+    grouped = re.findall(r"Aggregate.*\nInput.*\nKeys[^\n]*: \[([^\]]*)\]", plan(indicator(t)))
+    assert grouped and not any("line_id" in keys for keys in grouped)
+
+
 def test_top_products_plans_as_top_k(t):
     assert "TakeOrderedAndProject" in plan(sales.top_products(t))
 
