@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from tillbook.operators import campaigns, customers, margin, refunds, sales, stock
+from tillbook.operators import approx, campaigns, customers, margin, refunds, sales, stock
 from tillbook.sources.raw import read_model
 
 INDICATORS = [
@@ -49,6 +49,7 @@ def test_no_python_or_pairing_operators(t, indicator):
 
 COPIES_SORTED = [
     sales.net_revenue_total,
+    approx.approx_heavy_hitter_products,
 ]
 
 
