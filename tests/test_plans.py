@@ -50,6 +50,7 @@ def test_no_python_or_pairing_operators(t, indicator):
 COPIES_SORTED = [
     sales.net_revenue_total,
     approx.approx_heavy_hitter_products,
+    sales.basket_size_by_channel,
 ]
 
 
