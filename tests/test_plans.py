@@ -51,6 +51,7 @@ COPIES_SORTED = [
     sales.net_revenue_total,
     approx.approx_heavy_hitter_products,
     sales.basket_size_by_channel,
+    refunds.refund_reconciliation,
 ]
 
 
