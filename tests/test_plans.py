@@ -52,6 +52,7 @@ COPIES_SORTED = [
     approx.approx_heavy_hitter_products,
     sales.basket_size_by_channel,
     refunds.refund_reconciliation,
+    sales.revenue_by_weekday,
 ]
 
 
