@@ -53,6 +53,7 @@ COPIES_SORTED = [
     sales.basket_size_by_channel,
     refunds.refund_reconciliation,
     sales.revenue_by_weekday,
+    sales.cumulative_revenue_by_year,
 ]
 
 
