@@ -54,6 +54,7 @@ COPIES_SORTED = [
     refunds.refund_reconciliation,
     sales.revenue_by_weekday,
     sales.cumulative_revenue_by_year,
+    sales.discount_depth_by_month,
 ]
 
 
