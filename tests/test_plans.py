@@ -57,6 +57,7 @@ COPIES_SORTED = [
     sales.discount_depth_by_month,
     refunds.monthly_refund_rate,
     sales.net_revenue_by_month,
+    campaigns.campaign_attributed_revenue,
 ]
 
 
