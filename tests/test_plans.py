@@ -9,7 +9,8 @@ import re
 
 import pytest
 
-from tillbook.operators import approx, campaigns, customers, margin, refunds, sales, stock
+from tillbook.model import TABLES
+from tillbook.operators import approx, campaigns, customers, margin, quality, refunds, sales, stock
 from tillbook.sources.raw import read_model
 
 INDICATORS = [
@@ -67,6 +68,11 @@ def test_copies_of_lines_are_not_held_in_hash_tables(t, indicator):
     assert grouped and not any("line_id" in keys for keys in grouped)
 
 
+def test_only_rows_of_repeated_keys_are_grouped(t):
+    text = plan(quality.check_unique_keys(t))
+    assert text.split("\n\n")[0].count("Window") == len(TABLES)
+
+
 def test_top_products_plans_as_top_k(t):
     assert "TakeOrderedAndProject" in plan(sales.top_products(t))
 
