@@ -73,6 +73,17 @@ def test_monthly_revenue_with_lines_before_orders(spark, tmp_path):
     assert got == [tuple(r) for r in net_revenue_by_month(batch).collect()]
 
 
+def test_state_lies_on_disk_and_the_session_keeps_its_settings(spark, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    source, ckpt = str(tmp_path / "in"), str(tmp_path / "ckpt")
+    land(table(spark, "order_lines", ("line_id", "order_id", "product_id"), [(1, 1, 1), (1, 1, 1)]), source, "a")
+    lines = feeds.table_stream(spark, source, "order_lines")
+    feeds.wait_for([feeds.deliver_lines_once(lines, str(tmp_path / "sink"), ckpt)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "ckpt" / "offsets" / "0").read_text()
+    assert spark.conf.get(provider) == before
+
+
 def test_daily_refunds_with_repeats_and_late_rows(spark, tmp_path):
     source, totals, ckpt = str(tmp_path / "in"), str(tmp_path / "totals"), str(tmp_path / "ckpt")
     cols = ("refund_id", "refund_date", "amount")
