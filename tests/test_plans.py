@@ -11,6 +11,7 @@ import pytest
 
 from tillbook.model import TABLES
 from tillbook.operators import approx, campaigns, customers, margin, quality, refunds, sales, stock
+from tillbook.sources import raw
 from tillbook.sources.raw import read_model
 
 INDICATORS = [
@@ -68,6 +69,18 @@ def test_copies_of_lines_are_not_held_in_hash_tables(t, indicator):
     assert grouped and not any("line_id" in keys for keys in grouped)
 
 
+TASKS_GROW = [
+    approx.approx_heavy_hitter_products,
+]
+
+
+@pytest.mark.parametrize("indicator", TASKS_GROW, ids=[f.__name__ for f in TASKS_GROW])
+def test_larger_tables_are_sorted_by_more_tasks(t, indicator, monkeypatch):
+    monkeypatch.setattr(raw, "TASK_BYTES", 1000)
+    tasks = re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan(indicator(t)))
+    assert len(tasks) >= 2 and len(set(tasks)) == 1 and int(tasks[0]) > 8
+
+
 def test_only_rows_of_repeated_keys_are_grouped(t):
     text = plan(quality.check_unique_keys(t))
     assert text.split("\n\n")[0].count("Window") == len(TABLES)
