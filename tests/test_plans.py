@@ -11,6 +11,7 @@ import pytest
 
 from tillbook.model import TABLES
 from tillbook.operators import approx, campaigns, customers, margin, quality, refunds, sales, stock
+from tillbook.plans import mart
 from tillbook.sources import raw
 from tillbook.sources.raw import read_model
 
@@ -89,6 +90,12 @@ def test_larger_tables_are_sorted_by_more_tasks(t, indicator, monkeypatch):
     assert len(tasks) >= 2 and len(set(tasks)) == 1 and int(tasks[0]) > 8
 
 
+def test_guessed_sizes_ask_for_no_tasks(spark, t):
+    pairs = t["sales_orders"].crossJoin(t["order_lines"].select("line_id")).limit(5).join(t["order_lines"], "line_id")
+    assert raw.stored_bytes(t["order_lines"]) > 0
+    assert raw.stored_bytes(pairs.checkpoint()) == 0
+
+
 def test_only_rows_of_repeated_keys_are_grouped(t):
     text = plan(quality.check_unique_keys(t))
     assert text.split("\n\n")[0].count("Window") == len(TABLES)
@@ -121,3 +128,14 @@ def test_total_reads_only_the_columns_it_needs(t):
         frozenset(["order_id", "status"]),
         frozenset(["line_id", "order_id", "quantity", "unit_price", "discount_pct"]),
     }
+
+
+def test_mart_lines_keep_their_place_when_names_are_added(spark, t):
+    lines = mart.sold_lines(t).repartitionByRange(3, "order_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        laid, named = plan(lines), plan(mart.with_names(t, lines))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert named.split("\n\n")[0].count("SortMergeJoin") == laid.split("\n\n")[0].count("SortMergeJoin")

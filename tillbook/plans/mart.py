@@ -8,6 +8,7 @@ arrives twice changes nothing.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,25 +30,29 @@ MART = columns(
 )
 
 
-def sales_mart_rows(t: Tables) -> DataFrame:
-    """Every distinct line of a known order with what is known of its order, store, customer and product.
+def sold_lines(t: Tables) -> DataFrame:
+    """Every distinct line of a known order with what is known of its order and customer, names left out.
 
-    Customers and stores are attached to orders, before these meet their many lines.
+    Customers are attached to orders, before these meet their many lines.
     """
     customers = t["customers"].select("customer_id", "segment").dropDuplicates(["customer_id"])
+    orders = ChainMap({"sales_orders": t["sales_orders"].join(customers, "customer_id", "left")}, t)
+    return distinct_table(t, "order_lines", "order_id").join(distinct_table(orders, "sales_orders", "order_id"), "order_id")
+
+
+def with_names(t: Tables, lines: DataFrame) -> DataFrame:
+    """The mart's rows for ``lines``, with names and amounts.
+
+    Stores and the catalogue go to where the lines are, so that these keep their place and order.
+    """
     stores = distinct_table(t, "stores").select("store_id", F.col("name").alias("store"), "region")
     categories = distinct_table(t, "categories").select("category_id", F.col("name").alias("category"), "department")
-    products = (
-        distinct_table(t, "products")
-        .select("product_id", F.col("name").alias("product"), "category_id", "unit_cost")
-        .join(categories, "category_id", "left")
-    )
-    orders = distinct_table(t, "sales_orders", "order_id").join(stores, "store_id", "left").join(customers, "customer_id", "left")
+    products = distinct_table(t, "products").select("product_id", F.col("name").alias("product"), "category_id", "unit_cost")
     net = net_amount()
     return (
-        distinct_table(t, "order_lines", "order_id")
-        .join(orders, "order_id")
-        .join(products, "product_id", "left")
+        lines.join(F.broadcast(stores), "store_id", "left")
+        .join(F.broadcast(products), "product_id", "left")
+        .join(F.broadcast(categories), "category_id", "left")
         .withColumns(
             {
                 "order_month": month_start("order_date"),
@@ -55,7 +60,6 @@ def sales_mart_rows(t: Tables) -> DataFrame:
                 "margin": (net - F.col("quantity") * F.col("unit_cost")).cast(AMOUNT),
             }
         )
-        .select(*MART.names)
     )
 
 
@@ -66,7 +70,8 @@ def sales_mart(spark: SparkSession, root: str) -> PartedTable:
 def build_sales_mart(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     """Write the whole mart, replacing what it held, and return its rows."""
     mart = sales_mart(spark, root)
-    mart.replace(sales_mart_rows(t), month_part("order_month"), ["order_id", "line_id"], removed=None)
+    month = month_part(month_start("order_date"))
+    mart.replace(sold_lines(t), month, ["order_id", "line_id"], removed=None, complete=lambda lines: with_names(t, lines))
     return mart.read()
 
 
@@ -78,13 +83,12 @@ def refresh_sales_mart(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     """
     mart = sales_mart(spark, root)
     before = mart.parts()
-    batch = checkpointed(sales_mart_rows(t).withColumn("part", month_part("order_month")))
+    batch = checkpointed(sold_lines(t).withColumn("part", month_part(month_start("order_date"))))
     months = [row.part for row in batch.select("part").distinct().collect()]
     new = checkpointed(batch.join(mart.read(months).select("line_id"), "line_id", "left_anti"))
     touched = {row.part for row in new.select("part").distinct().collect()}
     if touched:
-        rows = mart.read(touched).unionByName(new.drop("part"))
-        mart.replace(rows, month_part("order_month"), ["order_id", "line_id"])
+        mart.extend(new, F.col("part"), ["order_id", "line_id"], complete=lambda lines: with_names(t, lines))
     counts = [
         (None if name == UNDATED else name, before[name].rows if name in before else 0, part.rows, name in touched)
         for name, part in mart.parts().items()
