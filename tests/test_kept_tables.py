@@ -72,6 +72,16 @@ def test_parts_change_alone_and_only_when_complete(spark, tmp_path):
     assert sorted(row.order_id for row in stored.read().collect()) == [1, 9]
 
 
+def test_parts_grow_by_rows_that_arrive_later(spark, tmp_path):
+    orders = spark.createDataFrame([(1, date(2024, 1, 5)), (2, date(2024, 2, 5))], "order_id long, order_date date")
+    stored = PartedTable(spark, str(tmp_path / "table"), orders.schema)
+    stored.replace(orders, month_part("order_date"), ["order_id"])
+    late = spark.createDataFrame([(3, date(2024, 2, 1)), (4, date(2024, 3, 1))], orders.schema)
+    assert stored.extend(late, month_part("order_date"), ["order_id"]) == {"2024-02", "2024-03"}
+    assert {name: part.rows for name, part in stored.parts().items()} == {"2024-01": 1, "2024-02": 2, "2024-03": 1}
+    assert sorted(row.order_id for row in stored.read().collect()) == [1, 2, 3, 4]
+
+
 # Sales mart
 
 
