@@ -13,9 +13,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.model import TABLES
+from tillbook.model import SPECS, TABLES
 from tillbook.plans.concurrency import in_parallel
 from tillbook.sources.parts import UNDATED, PartedTable, month_part
+from tillbook.sources.raw import task_count
 
 Tables = Mapping[str, DataFrame]
 
@@ -37,7 +38,7 @@ def content_digests(rows: DataFrame, part: Column) -> dict[str, tuple[int, str]]
     hashed = rows.select(
         part.alias("part"), F.xxhash64(*rows.columns, missing).alias("a"), F.xxhash64(F.lit(1), missing, *rows.columns).alias("b")
     )
-    digests = hashed.distinct().groupBy("part").agg(
+    digests = hashed.repartition(*task_count(rows), "a").distinct().groupBy("part").agg(
         F.count("*").alias("rows"), F.bit_xor("a").alias("a"), F.sum(F.col("b").cast("decimal(20,0)")).alias("b")
     )
     return {row.part: (row.rows, f"{row.a} {row.b}") for row in digests.collect()}
@@ -56,7 +57,7 @@ def reload_table(spark: SparkSession, name: str, rows: DataFrame, root: str) ->
     touched = [part for part, (_, digest) in now.items() if part not in before or before[part].note != digest]
     removed = before.keys() - now.keys()
     if touched or removed:
-        changed = rows.where(part_of(name).isin(touched)).distinct()
+        changed = rows.where(part_of(name).isin(touched)).repartition(*task_count(rows), *SPECS[name].key).distinct()
         stored.replace(changed, part_of(name), removed=removed, notes={part: digest for part, (_, digest) in now.items()})
     return report
 
