@@ -9,9 +9,9 @@ import re
 
 import pytest
 
-from tillbook.model import TABLES
+from tillbook.model import SPECS, TABLES
 from tillbook.operators import approx, campaigns, customers, margin, quality, refunds, sales, stock
-from tillbook.plans import mart
+from tillbook.plans import load, mart
 from tillbook.sources import raw
 from tillbook.sources.raw import read_model
 
@@ -139,3 +139,8 @@ def test_mart_lines_keep_their_place_when_names_are_added(spark, t):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert named.split("\n\n")[0].count("SortMergeJoin") == laid.split("\n\n")[0].count("SortMergeJoin")
+
+
+def test_loaded_rows_are_shuffled_once_for_copies_and_conflicts(t):
+    text = plan(load.distinct_by_key(SPECS["order_lines"], t["order_lines"]))
+    assert text.split("\n\n")[0].count("Exchange") == 1

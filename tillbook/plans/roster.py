@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import sqltext as S
 from tillbook.model import SPECS
-from tillbook.plans.load import flag_rows
+from tillbook.plans.load import distinct_by_key, flag_rows
 from tillbook.session import checkpointed
 from tillbook.sources.raw import distinct_table
 from tillbook.sources.store import VersionedStore
@@ -43,7 +43,7 @@ def staff_rules(employees: DataFrame, stores: DataFrame) -> DataFrame:
 
 def load_staff_roster(spark: SparkSession, t: Tables, employees: DataFrame, root: str) -> DataFrame:
     """Write accepted and rejected staff, and tell of everyone on the roster or on an order how they fared."""
-    stores = flag_rows(SPECS["stores"], t["stores"].distinct(), {}).where("size(_rules) = 0")
+    stores = flag_rows(SPECS["stores"], distinct_by_key(SPECS["stores"], t["stores"]), {}).where("size(_rules) = 0")
     checked = checkpointed(staff_rules(employees, stores))
     store = VersionedStore(spark, root)
     version = store.new_version()
