@@ -11,7 +11,7 @@ import pytest
 
 from tillbook.model import SPECS, TABLES
 from tillbook.operators import approx, campaigns, customers, margin, quality, refunds, sales, stock
-from tillbook.plans import load, mart
+from tillbook.plans import load, mart, running
 from tillbook.sources import raw
 from tillbook.sources.raw import read_model
 
@@ -144,3 +144,14 @@ def test_mart_lines_keep_their_place_when_names_are_added(spark, t):
 def test_loaded_rows_are_shuffled_once_for_copies_and_conflicts(t):
     text = plan(load.distinct_by_key(SPECS["order_lines"], t["order_lines"]))
     assert text.split("\n\n")[0].count("Exchange") == 1
+
+
+def test_running_sums_move_lines_to_their_orders_once(spark, t):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(running.order_sums(t["sales_orders"], t["order_lines"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"Exchange\nInput[^\n]*: \[([^\]]*)\]", text)
+    assert sum("unit_price" in columns for columns in moved) == 1
