@@ -58,6 +58,14 @@ def test_load_counts_and_rejections(spark, dirty, tmp_path):
     assert ("order_lines", "21", "references:order_id->sales_orders") in rules
 
 
+def test_rows_are_kept_once_while_they_load(spark, dirty, tmp_path, monkeypatch):
+    frame = type(spark.range(1))
+    kept, persist = [], frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    load.load_retail_model(spark, dirty, str(tmp_path / "curated"))
+    assert len(kept) == len(TABLES)
+
+
 def test_rerun_gives_the_same_tables(spark, dirty, tmp_path):
     root = str(tmp_path / "curated")
     first = summary(load.load_retail_model(spark, dirty, root))
