@@ -155,3 +155,8 @@ def test_running_sums_move_lines_to_their_orders_once(spark, t):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     moved = re.findall(r"Exchange\nInput[^\n]*: \[([^\]]*)\]", text)
     assert sum("unit_price" in columns for columns in moved) == 1
+
+
+def test_new_lines_of_a_large_mart_are_found_by_more_tasks(t):
+    text = plan(mart.lines_not_in(t["order_lines"].where("line_id < 5"), t["order_lines"], (33,)))
+    assert len(re.findall(r"hashpartitioning\(line_id#\d+L?, 33\), REPARTITION_BY_NUM", text)) == 2

@@ -18,7 +18,7 @@ from tillbook.functions import sqltext as S
 from tillbook.functions.measures import month_start, net_amount, round_money
 from tillbook.session import checkpointed
 from tillbook.sources.parts import UNDATED, PartedTable, columns, month_part
-from tillbook.sources.raw import distinct_table
+from tillbook.sources.raw import distinct_table, task_count
 
 Tables = Mapping[str, DataFrame]
 
@@ -35,7 +35,11 @@ def sold_lines(t: Tables) -> DataFrame:
 
     Customers are attached to orders, before these meet their many lines.
     """
-    customers = t["customers"].select("customer_id", "segment").dropDuplicates(["customer_id"])
+    customers = t["customers"].select("customer_id", "segment")
+    tasks = task_count(customers, t["sales_orders"])
+    if tasks:
+        customers = customers.repartition(*tasks, "customer_id")
+    customers = customers.dropDuplicates(["customer_id"])
     orders = ChainMap({"sales_orders": t["sales_orders"].join(customers, "customer_id", "left")}, t)
     return distinct_table(t, "order_lines", "order_id").join(distinct_table(orders, "sales_orders", "order_id"), "order_id")
 
@@ -63,6 +67,14 @@ def with_names(t: Tables, lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_not_in(stored: DataFrame, lines: DataFrame, tasks: tuple[int, ...]) -> DataFrame:
+    """The ``lines`` that ``stored`` lacks, compared by ``tasks`` tasks if given."""
+    ids = stored.select("line_id")
+    if tasks:
+        lines, ids = lines.repartition(*tasks, "line_id"), ids.repartition(*tasks, "line_id")
+    return lines.join(ids, "line_id", "left_anti")
+
+
 def sales_mart(spark: SparkSession, root: str) -> PartedTable:
     return PartedTable(spark, root, MART)
 
@@ -85,10 +97,13 @@ def refresh_sales_mart(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     before = mart.parts()
     batch = checkpointed(sold_lines(t).withColumn("part", month_part(month_start("order_date"))))
     months = [row.part for row in batch.select("part").distinct().collect()]
-    new = checkpointed(batch.join(mart.read(months).select("line_id"), "line_id", "left_anti"))
+    stored = mart.read(months)
+    # What is checkpointed no longer shows its size; the tables it comes from do.
+    tasks = task_count(stored, t["sales_orders"], t["order_lines"])
+    new = checkpointed(lines_not_in(stored, batch, tasks))
     touched = {row.part for row in new.select("part").distinct().collect()}
     if touched:
-        mart.extend(new, F.col("part"), ["order_id", "line_id"], complete=lambda lines: with_names(t, lines))
+        mart.extend(new, F.col("part"), ["order_id", "line_id"], complete=lambda lines: with_names(t, lines), tasks=tasks)
     counts = [
         (None if name == UNDATED else name, before[name].rows if name in before else 0, part.rows, name in touched)
         for name, part in mart.parts().items()
