@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -84,6 +85,18 @@ def test_state_lies_on_disk_and_the_session_keeps_its_settings(spark, tmp_path):
     assert spark.conf.get(provider) == before
 
 
+def test_state_is_divided_by_the_size_of_the_tables(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    source, ckpt = str(tmp_path / "in"), str(tmp_path / "ckpt")
+    land(table(spark, "order_lines", ("line_id", "order_id", "product_id"), [(1, 1, 1), (1, 1, 1)]), source, "a")
+    monkeypatch.setattr(feeds, "STATE_BYTES", 100)
+    with feeds.state_for(spark.read.parquet(source)):
+        feeds.wait_for([feeds.deliver_lines_once(feeds.table_stream(spark, source, "order_lines"), str(tmp_path / "sink"), ckpt)])
+    parts = re.search(setting + r'":"(\d+)"', (tmp_path / "ckpt" / "offsets" / "0").read_text())
+    assert int(parts[1]) > int(before) and spark.conf.get(setting) == before
+
+
 def test_daily_refunds_with_repeats_and_late_rows(spark, tmp_path):
     source, totals, ckpt = str(tmp_path / "in"), str(tmp_path / "totals"), str(tmp_path / "ckpt")
     cols = ("refund_id", "refund_date", "amount")
